@@ -118,7 +118,7 @@ def _rules(contract, parsed: Column, prefix: str = "", fallbacks: dict | None =
             issues.append(F.when(~is_object(sub), F.array(F.struct(
                 F.lit(path).alias("field"), F.lit(INVALID_TYPE).alias("code"),
                 F.concat(F.lit("Invalid input: expected object, received "), _described(sub)).alias("message"))))
-                .otherwise(F.array(*nested)))
+                .otherwise(F.flatten(F.array(*nested))))
         else:
             issues.append(F.array(_leaf_issue(rule, path, sub)))
     return issues
