@@ -57,7 +57,7 @@ def backoff_base_ms(failures: Column) -> Column:
     """min(base * 2^max(0, n-1), max) in milliseconds for the n-th consecutive failure."""
     exp = F.greatest(failures - 1, F.lit(0))
     # 2^19 * 1000 already exceeds the cap; bounding the exponent avoids overflow.
-    doubled = F.lit(BACKOFF_BASE_MS) * F.shiftleft(F.lit(1).cast("bigint"), F.least(exp, F.lit(30)).cast("int"))
+    doubled = (F.lit(BACKOFF_BASE_MS) * F.pow(F.lit(2.0), F.least(exp, F.lit(30)))).cast("bigint")
     return F.least(doubled, F.lit(BACKOFF_MAX_MS).cast("bigint")).cast("bigint")
 
 
