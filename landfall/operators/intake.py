@@ -23,6 +23,11 @@ CONFLICT = "CONFLICT"
 NEW = "NEW"
 REPLAY = "REPLAY"
 
+# Which delivery of a key counts as first: by arrival time for landed tables,
+# by landing order for a stream (which sees rows in delivery_id order).
+ARRIVAL_ORDER = ("received_at", "delivery_id")
+STREAM_ORDER = ("delivery_id",)
+
 
 def door_check(deliveries: DataFrame) -> DataFrame:
     """Adds ``parsed`` (VARIANT, null unless parsed), ``verdict`` and ``received_kind``.
@@ -72,15 +77,15 @@ def keyed_deliveries(deliveries: DataFrame) -> DataFrame:
             .select("delivery_id", "received_at", "session_key", "synthesised", "payload_hash"))
 
 
-def first_write_wins(keyed_with_body: DataFrame) -> DataFrame:
+def first_write_wins(keyed_with_body: DataFrame, order=None) -> DataFrame:
     """One row per key: the delivery with least (received_at, delivery_id), and copies.
 
     ``min_by`` and ``count`` combine on the map side, so a key with very many
     copies is reduced before the shuffle.
     """
-    order = F.struct("received_at", "delivery_id")
+    by = F.struct(*(order or ARRIVAL_ORDER))
     return (keyed_with_body.groupBy("session_key")
-            .agg(F.min_by(F.struct("delivery_id", "received_at", "body"), order).alias("w"),
+            .agg(F.min_by(F.struct("delivery_id", "received_at", "body"), by).alias("w"),
                  F.count(F.lit(1)).alias("copies"))
             .select("session_key", "w.delivery_id", "w.received_at", "w.body", "copies"))
 
@@ -102,27 +107,28 @@ def held_keys(held: DataFrame) -> DataFrame:
             .select("session_key", F.col("h.form_id").alias("held_form_id"), "h.held_hash"))
 
 
-def stored_bodies(keyed: DataFrame, held_key_df: DataFrame) -> DataFrame:
+def stored_bodies(keyed: DataFrame, held_key_df: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     """Per key seen in deliveries: the first delivery and, if held, the held form.
 
     The stored body of a key is the held form's when held, else the first
-    delivery's (least received_at, delivery_id).
+    delivery's (least ``order``: received_at then delivery_id, or delivery_id
+    alone for a stream, which sees rows in landing order).
     """
     firsts = (keyed.groupBy("session_key")
               .agg(F.min_by(F.struct("delivery_id", "payload_hash"),
-                            F.struct("received_at", "delivery_id")).alias("f"))
+                            F.struct(*order)).alias("f"))
               .select("session_key", F.col("f.delivery_id").alias("first_delivery_id"),
                       F.col("f.payload_hash").alias("first_hash")))
     return firsts.join(held_key_df, "session_key", "left")
 
 
-def classify(keyed: DataFrame, held_key_df: DataFrame) -> DataFrame:
+def classify(keyed: DataFrame, held_key_df: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     """Outcome of each keyed delivery: CREATED, DUPLICATE or CONFLICT.
 
     A held key's deliveries compare with the held body; otherwise the first
     delivery is CREATED and the rest compare with it (never with the latest).
     """
-    stored = stored_bodies(keyed, held_key_df)
+    stored = stored_bodies(keyed, held_key_df, order)
     j = keyed.join(stored, "session_key", "inner")
     outcome = (F.when(F.col("held_form_id").isNotNull(),
                       F.when(F.col("payload_hash") == F.col("held_hash"), F.lit(DUPLICATE))
