@@ -249,3 +249,136 @@ def end_to_end_intake(spark: SparkSession, source_dir: str, as_of: _dt.datetime
     root = run_folder(spark, "end-to-end")
     return run_end_to_end(spark, tables.deliveries(spark, source_dir), tables.held_forms(spark, source_dir),
                           tables.geocode_replies(spark, source_dir), root, 0, as_of)
+
+
+# Replay of parked forms under a revised contract -----------------------------
+
+def parked_forms(held: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Held forms whose last FAILURE failed validation and that never succeeded after it."""
+    kind = F.col("kind")
+    last_failure = (attempts.filter(kind == "FAILURE").groupBy("form_id")
+                    .agg(F.max_by(F.struct("attempt_id", "error_code"), "attempt_id").alias("f")))
+    last_success = (attempts.filter(kind == "SUCCESS").groupBy("form_id")
+                    .agg(F.max("attempt_id").alias("success_id")))
+    parked = (last_failure.filter(F.col("f.error_code") == "SCHEMA_VALIDATION_FAILED")
+              .join(last_success, "form_id", "left")
+              .filter(F.col("success_id").isNull() | (F.col("success_id") < F.col("f.attempt_id"))))
+    return held.join(parked.select("form_id"), "form_id", "left_semi")
+
+
+def _held_event_base(form_id: Column) -> Column:
+    """A per-form number for deriving event ids of held-form events."""
+    return F.pmod(F.xxhash64(F.lit("held-form"), form_id), F.lit(1 << 58))
+
+
+def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replies: DataFrame, root: str,
+               batch_id: int = 0, as_of: _dt.datetime = AS_OF, fallbacks: dict | None = None) -> DataFrame:
+    """Re-check parked forms with a revised contract and process those that now pass.
+
+    The held bodies are only read, never rewritten. Writes the report and the
+    RETRY_REQUESTED and outcome events, then commits.
+    """
+    from landfall.functions.contract import RENAMED_FIELDS
+    configure(spark)
+    parked = parked_forms(held, attempts)
+    inputs = parked.select(
+        "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
+        _held_event_base(F.col("form_id")).alias("delivery_id"),
+        jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
+    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of,
+                           fallbacks=RENAMED_FIELDS if fallbacks is None else fallbacks)
+    keep = ["delivery_id", "form_id", "received_at", "raw_payload", "status", "error_code", "issues",
+            "unknown_fields", "warnings", "date_of_birth"]
+    batches.write_batch(processed.select(*keep), root, "replay", batch_id)
+    done = spark.read.parquet(batches.batch_path(root, "replay", batch_id))
+    retry = _events_of(done, F.array(_event(F.col("delivery_id"), 15, F.col("form_id"), "RETRY_REQUESTED",
+                                            "SCHEMA_VALIDATION_FAILED",
+                                            F.to_json(F.struct(F.lit("FAILED_VALIDATION").alias("previousStatus"))),
+                                            F.lit(as_of))))
+    events = retry.unionByName(_processing_events(done, F.lit(as_of)))
+    batches.write_batch(events, root, "replay_events", batch_id)
+    batches.commit(spark, root, batch_id, ["replay", "replay_events"])
+    unchanged = held.select("form_id", F.col("raw_payload").alias("_stored"))
+    return (done.join(unchanged, "form_id")
+            .select("form_id", F.col("status").alias("replay_status"), "error_code",
+                    (F.col("raw_payload") == F.col("_stored")).alias("raw_unchanged")))
+
+
+def form_replay_after_fix(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Parked forms re-run against a contract that accepts the renamed fields."""
+    root = run_folder(spark, "replay")
+    return run_replay(spark, tables.held_forms(spark, source_dir), tables.form_attempts(spark, source_dir),
+                      tables.geocode_replies(spark, source_dir), root, 0, as_of)
+
+
+# Notification relay -------------------------------------------------------------
+
+RELAY_PARK, RELAY_CLAIM, RELAY_WAIT = "PARK", "CLAIM", "WAIT"
+
+
+def relay_plan(sends: DataFrame, events: DataFrame, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """What one relay pass does to each unsent message.
+
+    Exhausted messages past their lease are parked (dead-lettered), unless an
+    earlier pass already parked them after their last claim; due messages are
+    claimed (attempt counted at claim, lease opened); messages inside their
+    lease or whose retry backoff has not run out wait. ``next_attempt_at`` is
+    the lease end after a claim, or the last failure plus the backoff for the
+    attempts used.
+    """
+    from landfall.functions import failures as fl
+    from landfall.operators import email as em
+    from landfall.operators import audit as au
+    states = em.email_states(sends, as_of)
+    last_failed = (sends.filter((F.col("ts") <= F.lit(as_of)) & (F.col("kind") == "FAILED"))
+                   .groupBy("form_id").agg(F.max("ts").alias("last_failed_at")))
+    parked_before = (au.distinct_events(events)
+                     .filter((F.col("event_type") == "DEAD_LETTERED") & (F.col("error_code") == em.EMAIL_WORKER_CRASHED))
+                     .groupBy("form_id").agg(F.max("created_at").alias("parked_at")))
+    s = states.join(last_failed, "form_id", "left").join(parked_before, "form_id", "left")
+    lease = F.expr(f"INTERVAL {fl.LEASE_SECONDS} SECONDS")
+    backoff_until = F.when(F.col("last_failed_at") >= F.coalesce(F.col("last_claim_at"), F.col("last_failed_at")),
+                           fl.plus_ms(F.col("last_failed_at"),
+                                      fl.backoff_delay_ms(fl.backoff_base_ms(F.col("attempts")), F.col("form_id"),
+                                                          F.col("attempts"))))
+    lease_until = F.col("last_claim_at") + lease
+    next_at = F.greatest(F.coalesce(lease_until, F.lit(None).cast("timestamp")),
+                         F.coalesce(backoff_until, F.lit(None).cast("timestamp")))
+    exhausted = F.col("attempts") >= fl.MAX_ATTEMPTS
+    due = next_at.isNull() | (next_at <= F.lit(as_of))
+    already_parked = F.col("parked_at").isNotNull() & (F.col("parked_at") >= F.col("last_claim_at"))
+    action = (F.when(exhausted & due & F.col("last_claim_at").isNotNull() & ~F.coalesce(already_parked, F.lit(False)),
+                     F.lit(RELAY_PARK))
+              .when(~exhausted & due, F.lit(RELAY_CLAIM))
+              .otherwise(F.lit(RELAY_WAIT)))
+    pending = s.filter(F.col("status") == em.PENDING)
+    return pending.select(
+        "form_id", action.alias("action"), "attempts",
+        F.when(action == RELAY_CLAIM, F.col("attempts") + 1).otherwise(F.col("attempts")).cast("int").alias("attempts_after"),
+        F.when(action == RELAY_CLAIM, F.lit(as_of) + lease).otherwise(next_at).alias("next_attempt_at"))
+
+
+def run_email_relay(spark: SparkSession, sends: DataFrame, events: DataFrame, root: str, batch_id: int = 0,
+                    as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """One relay pass: write the claims to the send log and the parking events, then commit."""
+    configure(spark)
+    batches.write_batch(relay_plan(sends, events, as_of), root, "relay_plan", batch_id)
+    plan = spark.read.parquet(batches.batch_path(root, "relay_plan", batch_id))
+    base = _held_event_base(F.col("form_id"))
+    claims = plan.filter(F.col("action") == RELAY_CLAIM).select(
+        (base * F.lit(16) + F.lit(14)).alias("send_id"), "form_id", F.lit("CLAIM").alias("kind"),
+        F.lit(as_of).alias("ts"), F.lit(None).cast("string").alias("error"))
+    parked = _events_of(plan.filter(F.col("action") == RELAY_PARK), F.array(_event(
+        base, 13, F.col("form_id"), "DEAD_LETTERED", "EMAIL_WORKER_CRASHED",
+        F.to_json(F.struct(F.col("attempts").alias("attempts"))), F.lit(as_of))))
+    batches.write_batch(claims, root, "send_log", batch_id)
+    batches.write_batch(parked, root, "relay_events", batch_id)
+    batches.commit(spark, root, batch_id, ["relay_plan", "send_log", "relay_events"])
+    return plan
+
+
+def email_relay(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """One notification relay pass over the outbox send log."""
+    root = run_folder(spark, "email-relay")
+    return run_email_relay(spark, tables.email_attempts(spark, source_dir), tables.form_events(spark, source_dir),
+                           root, 0, as_of)
