@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.jsonbody import (array_length, as_string, field, is_object,
-                                         is_string, json_type, object_keys)
+from landfall.functions.jsonbody import array_length, field, is_object, object_keys
 from landfall.functions.text import js_trim
 
 REQUIRED = "required"      # a string, non-empty after trimming; trimmed on output
@@ -67,71 +66,119 @@ INVALID_FORMAT = "invalid_format"
 INVALID_VALUE = "invalid_value"
 
 
-def _issue(path: str, code: str, message: str) -> Column:
-    return F.struct(F.lit(path).alias("field"), F.lit(code).alias("code"),
-                    F.lit(message).alias("message"))
+def _issue(path: str, code: str, message) -> Column:
+    msg = message if isinstance(message, Column) else F.lit(message)
+    return F.struct(F.lit(path).alias("field"), F.lit(code).alias("code"), msg.alias("message"))
 
 
-def _described(sub: Column) -> Column:
-    return F.coalesce(F.lower(json_type(sub)), F.lit("undefined"))
+def _col_name(kind: str, path: str) -> str:
+    return f"_{kind}_" + path.replace(".", "__")
 
 
-def _expected_string(path: str, sub: Column) -> Column:
-    return F.struct(F.lit(path).alias("field"), F.lit(INVALID_TYPE).alias("code"),
-                    F.concat(F.lit("Invalid input: expected string, received "),
-                             _described(sub)).alias("message"))
+def _leaves(contract, prefix=""):
+    """(path, rule, parent object path or None) of every scalar rule, in contract order."""
+    for rule in contract:
+        if rule.kind == OBJECT:
+            for inner in rule.fields:
+                yield prefix + rule.name + "." + inner.name, inner, rule.name
+        else:
+            yield prefix + rule.name, rule, None
+
+
+def _struct_of(rules, extra=()) -> str:
+    names = [r.name for r in rules] + [e for e in extra if e not in {r.name for r in rules}]
+    return "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+
 
+def with_contract_fields(df: DataFrame, parsed: str = "parsed", contract=CONTRACT,
+                         fallbacks: dict | None = None) -> DataFrame:
+    """Extract every contract field once, for the rules and the projection.
 
-def _leaf_issue(rule: Rule, path: str, sub: Column) -> Column:
-    """Issue struct for one scalar rule, or null when it passes."""
-    text = as_string(sub)
+    Each object is read with one cast to a struct of VARIANT fields (so each
+    key is looked up once per row); then each leaf's JSON type and string value
+    become plain columns. A missing field may come from a fallback key.
+    Adds ``_obj_<object>`` (the object's struct, null unless an object),
+    ``_type_<path>`` (JSON type name, null when missing) and ``_str_<path>``
+    (string value, null unless a JSON string).
+    """
+    fallbacks = fallbacks or {}
+    top_extra = [a for p, a in fallbacks.items() if "." not in p]
+    step0 = df.withColumn("_top", F.try_variant_get(F.col(parsed), "$", _struct_of(contract, top_extra)))
+    top = F.col("_top")
+    subs = {}
+    objects = []
+    for rule in contract:
+        v = top[rule.name]
+        if rule.name in fallbacks:
+            v = F.coalesce(v, top[fallbacks[rule.name]])
+        if rule.kind == OBJECT:
+            extra = [a for p, a in fallbacks.items() if p.startswith(rule.name + ".")]
+            cast = F.try_variant_get(v, "$", _struct_of(rule.fields, extra))
+            objects.append((_col_name("obj", rule.name), cast))
+            objects.append((_col_name("objtype", rule.name), F.when(cast.isNull(), F.schema_of_variant(v))))
+        else:
+            subs[rule.name] = v
+    step1 = step0.select("*", *[c.alias(name) for name, c in objects],
+                         *[v.alias(_col_name("val", k)) for k, v in subs.items()]).drop("_top")
+    leaf_cols = []
+    for path, rule, parent in _leaves(contract):
+        if parent is None:
+            v = F.col(_col_name("val", path))
+        else:
+            obj = F.col(_col_name("obj", parent))
+            v = obj[rule.name]
+            alt = fallbacks.get(path)
+            if alt:
+                v = F.coalesce(v, obj[alt])
+        t = F.schema_of_variant(v)
+        leaf_cols.append(t.alias(_col_name("type", path)))
+        leaf_cols.append(F.when(t == "STRING", F.try_variant_get(v, "$", "string")).alias(_col_name("str", path)))
+    step2 = step1.select("*", *leaf_cols)
+    return step2.drop(*[_col_name("val", k) for k in subs])
+
+
+def _received(path: str) -> Column:
+    return F.coalesce(F.lower(F.col(_col_name("type", path))), F.lit("undefined"))
+
+
+def _leaf_issue(rule: Rule, path: str) -> Column:
+    """Issue struct for one scalar rule over the extracted columns, or null."""
+    t, text = F.col(_col_name("type", path)), F.col(_col_name("str", path))
+    is_str = text.isNotNull()
+    expected = _issue(path, INVALID_TYPE, F.concat(F.lit("Invalid input: expected string, received "),
+                                                   _received(path)))
     if rule.kind == REQUIRED:
-        return (F.when(~is_string(sub), _expected_string(path, sub))
-                .when(js_trim(text) == "", _issue(path, TOO_SMALL, f"{rule.name} must not be empty")))
+        return F.when(~is_str, expected).when(js_trim(text) == "", _issue(path, TOO_SMALL, f"{rule.name} must not be empty"))
     if rule.kind == EMAIL:
-        return (F.when(~is_string(sub), _expected_string(path, sub))
-                .when(~text.rlike(EMAIL_PATTERN),
-                      _issue(path, INVALID_FORMAT, f"{rule.name} must be a valid email address")))
+        return (F.when(~is_str, expected)
+                .when(~text.rlike(EMAIL_PATTERN), _issue(path, INVALID_FORMAT, f"{rule.name} must be a valid email address")))
     if rule.kind == ENUM:
         allowed = " | ".join(f'"{a}"' for a in rule.allowed)
         return F.when(~F.coalesce(text.isin(*rule.allowed), F.lit(False)),
                       _issue(path, INVALID_VALUE, f"Invalid option: expected one of {allowed}"))
     if rule.kind == OPTIONAL:
-        return F.when(sub.isNotNull() & ~is_string(sub), _expected_string(path, sub))
+        return F.when(t.isNotNull() & ~is_str, expected)
     raise ValueError(f"unknown rule kind {rule.kind}")
 
 
-def _sub(parsed: Column, name: str, path: str, fallbacks: dict | None) -> Column:
-    """Sub-value of a field; a missing field may be read from a fallback key."""
-    sub = field(parsed, f"$.{name}")
-    alt = (fallbacks or {}).get(path)
-    return F.coalesce(sub, field(parsed, f"$.{alt}")) if alt else sub
-
+def contract_issues(contract=CONTRACT) -> Column:
+    """array<struct<field, code, message>> of failing fields, in contract order.
 
-def _rules(contract, parsed: Column, prefix: str = "", fallbacks: dict | None = None) -> list[Column]:
-    issues: list[Column] = []
+    Reads the columns added by ``with_contract_fields``. An object that is not
+    an object gives one issue at its own path and none for its fields.
+    """
+    parts = []
     for rule in contract:
-        path = prefix + rule.name
-        sub = _sub(parsed, rule.name, path, fallbacks)
         if rule.kind == OBJECT:
-            nested = _rules(rule.fields, sub, prefix=path + ".", fallbacks=fallbacks)
-            issues.append(F.when(~is_object(sub), F.array(F.struct(
-                F.lit(path).alias("field"), F.lit(INVALID_TYPE).alias("code"),
-                F.concat(F.lit("Invalid input: expected object, received "), _described(sub)).alias("message"))))
-                .otherwise(F.flatten(F.array(*nested))))
+            obj = F.col(_col_name("obj", rule.name))
+            kind = F.coalesce(F.lower(F.col(_col_name("objtype", rule.name))), F.lit("undefined"))
+            nested = [_leaf_issue(inner, f"{rule.name}.{inner.name}") for inner in rule.fields]
+            parts.append(F.when(obj.isNull(), F.array(_issue(
+                rule.name, INVALID_TYPE, F.concat(F.lit("Invalid input: expected object, received "), kind))))
+                .otherwise(F.array(*nested)))
         else:
-            issues.append(F.array(_leaf_issue(rule, path, sub)))
-    return issues
-
-
-def contract_issues(parsed: Column, contract=CONTRACT, fallbacks: dict | None = None) -> Column:
-    """array<struct<field, code, message>> of failing fields, in contract order.
-
-    ``fallbacks`` maps a dotted field path to a key read when the field is
-    missing (a revised contract that accepts renamed fields).
-    """
-    return F.filter(F.flatten(F.array(*_rules(contract, parsed, fallbacks=fallbacks))),
-                    lambda i: i.isNotNull())
+            parts.append(F.array(_leaf_issue(rule, rule.name)))
+    return F.filter(F.flatten(F.array(*parts)), lambda i: i.isNotNull())
 
 
 def failure_message(issues: Column) -> Column:
@@ -169,27 +216,28 @@ def unknown_fields(parsed: Column, contract=CONTRACT) -> Column:
     return F.concat(top, *nested)
 
 
-def contract_record(parsed: Column, contract=CONTRACT, fallbacks: dict | None = None) -> list[Column]:
-    """Flat projection of a valid body: required strings trimmed, others as sent.
+def contract_record(contract=CONTRACT) -> list[Column]:
+    """Flat projection of a valid body from the extracted columns.
 
-    Nested object fields are flattened to their own names; unknown fields are
-    dropped; missing optional fields are null.
+    Required strings are trimmed; email and optional strings are kept as sent;
+    nested object fields take their own names; missing optional fields are null.
     """
-    cols: list[Column] = []
-    for rule in contract:
-        sub = _sub(parsed, rule.name, rule.name, fallbacks)
-        if rule.kind == OBJECT:
-            for inner in rule.fields:
-                inner_sub = _sub(sub, inner.name, f"{rule.name}.{inner.name}", fallbacks)
-                cols.append(_project(inner, inner_sub).alias(inner.name))
-        else:
-            cols.append(_project(rule, sub).alias(rule.name))
+    cols = []
+    for path, rule, _ in _leaves(contract):
+        text = F.col(_col_name("str", path))
+        cols.append((js_trim(text) if rule.kind == REQUIRED else text).alias(rule.name))
     return cols
 
 
-def _project(rule: Rule, sub: Column) -> Column:
-    text = as_string(sub)
-    return js_trim(text) if rule.kind == REQUIRED else text
+def contract_columns(contract=CONTRACT) -> list[str]:
+    """Names of the helper columns ``with_contract_fields`` adds."""
+    out = []
+    for path, _, _ in _leaves(contract):
+        out += [_col_name("type", path), _col_name("str", path)]
+    for rule in contract:
+        if rule.kind == OBJECT:
+            out += [_col_name("obj", rule.name), _col_name("objtype", rule.name)]
+    return out
 
 
 def contract_field_names(contract=CONTRACT) -> list[str]:

@@ -16,6 +16,7 @@ from landfall.functions import contract as ct
 from landfall.functions import failures as fl
 from landfall.functions import person as ps
 from landfall.functions.text import iso_utc_millis
+from landfall.operators.rows import keep_rows
 
 READY = "READY"
 PENDING = "PENDING"
@@ -31,13 +32,15 @@ NOTIFY_FROM = "noreply@intake.example"
 
 
 def with_issues(df: DataFrame, fallbacks: dict | None = None) -> DataFrame:
-    """Adds ``issues`` (array of field/code/message) and ``is_valid``."""
-    return (df.withColumn("issues", ct.contract_issues(F.col("parsed"), fallbacks=fallbacks))
+    """Adds ``issues`` (array of field/code/message), ``is_valid`` and the
+    extracted contract fields (helper columns, see ``contract.with_contract_fields``)."""
+    return (ct.with_contract_fields(df, fallbacks=fallbacks)
+            .withColumn("issues", ct.contract_issues())
             .withColumn("is_valid", F.size("issues") == 0))
 
 
 def validate_contract(df: DataFrame) -> DataFrame:
-    checked = with_issues(df)
+    checked = with_issues(df).drop(*ct.contract_columns())
     return checked.select(
         "delivery_id", "is_valid", F.size("issues").cast("int").alias("issue_count"),
         F.when(~F.col("is_valid"), F.array_join(F.transform("issues", lambda i: i["field"]), "; "))
@@ -66,8 +69,8 @@ def drift_field_breakdown(df: DataFrame) -> DataFrame:
 
 def contract_projection(df: DataFrame, fallbacks: dict | None = None, keep: tuple = ()) -> DataFrame:
     """Typed contract record of each valid body (unknown fields dropped)."""
-    valid = with_issues(df, fallbacks).filter("is_valid")
-    return valid.select("delivery_id", *keep, *ct.contract_record(F.col("parsed"), fallbacks=fallbacks))
+    valid = keep_rows(with_issues(df, fallbacks), F.col("is_valid"))
+    return valid.select("delivery_id", *keep, *ct.contract_record())
 
 
 def name_split(projected: DataFrame) -> DataFrame:
@@ -166,8 +169,7 @@ def process(df: DataFrame, latest: DataFrame, as_of: _dt.datetime,
     """
     checked = (with_issues(df, fallbacks)
                .withColumn("unknown_fields", ct.unknown_fields(F.col("parsed"))))
-    rec = ct.contract_record(F.col("parsed"), fallbacks=fallbacks)
-    projected = checked.select("*", *rec)
+    projected = checked.select("*", *ct.contract_record()).drop(*ct.contract_columns())
     enriched = geocode_enrich(projected, latest)
     dob = ps.dob_check(F.col("date_of_birth"), as_of)
     parts = ps.name_parts(F.col("name"))
@@ -197,7 +199,7 @@ def process(df: DataFrame, latest: DataFrame, as_of: _dt.datetime,
 
 def target_rows(processed: DataFrame, key_col: str = "session_key") -> DataFrame:
     """Target records of READY forms."""
-    return (processed.filter(F.col("status") == READY)
+    return (keep_rows(processed, F.col("status") == READY)
             .select("delivery_id", form_id_for(F.col(key_col)).alias("form_id"),
                     "session_id", "application_reference",
                     F.col("parts.first_name").alias("first_name"),

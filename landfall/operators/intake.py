@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import jsonbody as jb
 from landfall.functions.text import non_empty_trimmed
+from landfall.operators.rows import keep_rows
 
 UNKEYED_PREFIX = "unkeyed:"
 
@@ -46,7 +47,7 @@ def door_check(deliveries: DataFrame) -> DataFrame:
 
 
 def accepted(deliveries: DataFrame) -> DataFrame:
-    return door_check(deliveries).filter(F.col("verdict") == jb.ACCEPTED)
+    return keep_rows(door_check(deliveries), F.col("verdict") == jb.ACCEPTED)
 
 
 def with_content_hash(df: DataFrame, parsed: str = "parsed") -> DataFrame:
@@ -168,7 +169,7 @@ def payload_conflicts(classified: DataFrame) -> DataFrame:
 
 def duplicate_storm_profile(keyed: DataFrame, min_deliveries: int = 10) -> DataFrame:
     """Sessions delivered at least ``min_deliveries`` times, with distinct bodies."""
-    return (keyed.filter(~F.col("synthesised"))
+    return (keep_rows(keyed, ~F.col("synthesised"))
             .groupBy("session_key")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.countDistinct("payload_hash").alias("distinct_bodies"),

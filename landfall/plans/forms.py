@@ -11,6 +11,7 @@ from landfall.functions import failures as fl
 from landfall.functions import jsonbody as jb
 from landfall.operators import forms as fo
 from landfall.operators import intake as op
+from landfall.operators.rows import keep_rows
 from landfall.session import AS_OF, configure
 from landfall.sources import tables
 
@@ -111,7 +112,7 @@ def new_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     """First accepted body of every key that no held form has (the CREATED deliveries)."""
     configure(spark)
     door = op.door_check(tables.deliveries(spark, source_dir))
-    keyed = (op.with_keys(door.filter(F.col("verdict") == jb.ACCEPTED))
+    keyed = (op.with_keys(keep_rows(door, F.col("verdict") == jb.ACCEPTED))
              .select("delivery_id", "received_at", "body", "session_key", "synthesised", "payload_hash"))
     winners = op.first_write_wins(keyed)
     held = op.held_keys(tables.held_forms(spark, source_dir))
