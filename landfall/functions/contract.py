@@ -178,7 +178,7 @@ def contract_issues(contract=CONTRACT) -> Column:
                 .otherwise(F.array(*nested)))
         else:
             parts.append(F.array(_leaf_issue(rule, rule.name)))
-    return F.filter(F.flatten(F.array(*parts)), lambda i: i.isNotNull())
+    return F.array_compact(F.flatten(F.array(*parts)))
 
 
 def failure_message(issues: Column) -> Column:

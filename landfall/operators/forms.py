@@ -92,12 +92,12 @@ def warnings_array(name_parts, phone_ok, mobile_ok):
     """Quality warnings in order: MONONYM, MIDDLE_NAME_MERGED, phone, mobile."""
     def w(cond, code, fld):
         return F.when(cond, F.struct(F.lit(code).alias("code"), F.lit(fld).alias("field")))
-    return F.filter(F.array(
+    return F.array_compact(F.array(
         w(name_parts["is_mononym"], "MONONYM", "name"),
         w(name_parts["middle_count"] > 0, "MIDDLE_NAME_MERGED", "name"),
         w(phone_ok == F.lit(False), "IMPLAUSIBLE_PHONE_NUMBER", "phone_number"),
         w(mobile_ok == F.lit(False), "IMPLAUSIBLE_PHONE_NUMBER", "mobile_number"),
-    ), lambda x: x.isNotNull())
+    ))
 
 
 def with_warnings(projected: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def _event(delivery_id: Column, slot: Column | int, form_id: Column, event_type,
 
 def _events_of(df: DataFrame, events: Column) -> DataFrame:
     """Explode an array of event structs (nulls dropped) into event rows."""
-    return (df.select(F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e"))
+    return (df.select(F.explode(F.array_compact(events)).alias("e"))
             .select("e.*"))
 
 
