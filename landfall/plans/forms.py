@@ -184,3 +184,38 @@ def error_taxonomy(spark: SparkSession, source_dir: str) -> DataFrame:
              .filter(F.col("error_code").isNotNull()).distinct())
     return codes.select("error_code", fl.retryable(F.col("error_code")).alias("retryable"),
                         fl.event_type_for(F.col("error_code")).alias("event_type"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# reports plain SQL can state; tests compare the Spark results with them.
+
+LATEST_GEOCODE_REPLY_SQL = r"""
+WITH r AS (
+  SELECT upper(regexp_replace(postcode,
+           '^[\s\x0B\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+'
+           || '|[\s\x0B\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$',
+           '', 'g')) AS postcode,
+         arg_max({'reply_id': reply_id, 'status_code': status_code, 'longitude': longitude,
+                  'latitude': latitude}, (replied_at, reply_id)) AS latest
+  FROM geocode_replies GROUP BY 1)
+SELECT postcode, latest.reply_id, latest.status_code, latest.longitude, latest.latitude FROM r
+"""
+
+HTTP_FAILURE_CLASS_SQL = """
+SELECT reply_id,
+       CASE WHEN status_code = 200 AND longitude IS NOT NULL AND latitude IS NOT NULL THEN NULL
+            WHEN status_code = 429 OR status_code >= 500 OR status_code = 200 THEN 'TRANSIENT'
+            ELSE 'PERMANENT' END AS failure
+FROM geocode_replies
+"""
+
+ERROR_TAXONOMY_SQL = """
+SELECT DISTINCT error_code,
+       error_code NOT IN ('SCHEMA_VALIDATION_FAILED', 'INVALID_DATE_OF_BIRTH', 'NAME_UNSPLITTABLE',
+                          'GEOCODE_REJECTED') AS retryable,
+       CASE WHEN error_code IN ('SCHEMA_VALIDATION_FAILED', 'INVALID_DATE_OF_BIRTH', 'NAME_UNSPLITTABLE')
+                 THEN 'VALIDATION_FAILED'
+            WHEN starts_with(error_code, 'GEOCODE') THEN 'GEOCODE_FAILED'
+            ELSE 'PROCESSING_FAILED' END AS event_type
+FROM form_attempts WHERE error_code IS NOT NULL
+"""

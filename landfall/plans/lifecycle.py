@@ -270,3 +270,19 @@ def retry_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count_if(F.col("then_failed")).alias("then_failed"),
                  F.count_if(F.col("then_ready").isNull() | (~F.col("then_ready") & ~F.col("then_failed")))
                  .alias("open")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+NOTIFICATION_RENDER_SQL = """
+SELECT h.form_id,
+       'Form ingested: ' || coalesce(h.application_reference, '') AS subject,
+       concat_ws(chr(10),
+                 'A registration form has been ingested and transformed.', '',
+                 'Application reference: ' || coalesce(h.application_reference, ''),
+                 'Session id: ' || h.session_id,
+                 'Form id: ' || h.form_id,
+                 'Ingested at: ' || strftime(timezone('UTC', h.received_at), '%Y-%m-%dT%H:%M:%S.%gZ')) AS body
+FROM held_forms h
+WHERE h.form_id IN (SELECT form_id FROM form_attempts WHERE kind = 'SUCCESS')
+"""
