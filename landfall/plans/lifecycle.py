@@ -180,6 +180,11 @@ def sweep_totals(swept: DataFrame) -> DataFrame:
     return swept.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
 
 
+def sweep_report(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Totals per kind of what the daily sweep requeues."""
+    return sweep_totals(sweep_parked(spark, source_dir, as_of))
+
+
 def handoff_candidates(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF,
                        handoff_log: DataFrame | None = None) -> DataFrame:
     """READY forms never handed over, with the time they became READY."""
