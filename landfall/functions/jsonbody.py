@@ -63,9 +63,19 @@ def door_verdict(body: Column, parsed: Column) -> Column:
             .otherwise(F.lit(ACCEPTED)))
 
 
-# A JSON string token (kept whole), or a double that Spark renders with a
-# redundant ".0". Possessive quantifiers keep long strings from recursing.
-_STRING_OR_WHOLE_DOUBLE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++)\.0(?=[,\]}]|\z)'
+# Tokens of compact JSON text: a string (kept whole), a number, or a run of
+# other characters (punctuation and literals). Possessive quantifiers keep
+# long strings from recursing.
+_JSON_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+\-]*+|[^"0-9\-]++)'
+# A number token outside any string is preceded by '[', ':' or ','.
+_HAS_NUMBER = r"[\[:,]-?[0-9]"
+
+
+def _number_as_double(token: Column) -> Column:
+    d = token.try_cast("double")
+    return (F.when(~token.rlike(r"^-?[0-9]"), token)
+            .when(d == 0, F.lit("0"))
+            .otherwise(d.cast("string")))
 
 
 def canonical_json(parsed: Column) -> Column:
@@ -73,12 +83,14 @@ def canonical_json(parsed: Column) -> Column:
 
     Object keys come out sorted at every depth with no insignificant white
     space, escapes are rendered one way, and a repeated key has its last value.
-    Numbers are compared as doubles: integral doubles lose Spark's ".0" so that
-    ``100``, ``100.0`` and ``1e2`` agree. Doubles Spark prints in exponent form
-    (magnitude of at least 1e7 or below 1e-3 written with an exponent) are
-    kept as printed.
+    Numbers are compared as doubles: every number token is rendered from its
+    double value (zero as 0), so 100, 100.0, 1e2 and 1.0E2 agree. Texts with
+    no number outside a string are used as they are.
     """
-    return F.regexp_replace(F.to_json(parsed), _STRING_OR_WHOLE_DOUBLE, "$1$2")
+    text = F.to_json(parsed)
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 1)
+    renumbered = F.array_join(F.transform(tokens, _number_as_double), "")
+    return F.when(text.rlike(_HAS_NUMBER), renumbered).otherwise(text)
 
 
 def content_hash(canonical: Column) -> Column:
