@@ -245,7 +245,7 @@ def email_send_report(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 def lifecycle_funnel(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """How many held forms reached each stage."""
     f = _fold(spark, source_dir, as_of).select("form_id", "status")
-    claimed = (tables.form_attempts(spark, source_dir).filter(F.col("kind") == lc.CLAIM)
+    claimed = (lc.up_to(tables.form_attempts(spark, source_dir), as_of).filter(F.col("kind") == lc.CLAIM)
                .select("form_id").distinct().withColumn("_claimed", F.lit(True)))
     notified = (_email_states(spark, source_dir, as_of).filter(F.col("status") == em.SENT)
                 .select("form_id").withColumn("_notified", F.lit(True)))
