@@ -197,10 +197,10 @@ def process(df: DataFrame, latest: DataFrame, as_of: _dt.datetime,
     return out
 
 
-def target_rows(processed: DataFrame, key_col: str = "session_key") -> DataFrame:
-    """Target records of READY forms."""
+def target_rows(processed: DataFrame, key_col: str = "session_key", extra: tuple = ()) -> DataFrame:
+    """Target records of READY forms (plus any ``extra`` columns carried along)."""
     return (keep_rows(processed, F.col("status") == READY)
-            .select("delivery_id", form_id_for(F.col(key_col)).alias("form_id"),
+            .select("delivery_id", *extra, form_id_for(F.col(key_col)).alias("form_id"),
                     "session_id", "application_reference",
                     F.col("parts.first_name").alias("first_name"),
                     F.col("parts.last_name").alias("last_name"),

@@ -146,9 +146,7 @@ def _present_sessions(spark, source_dir) -> DataFrame:
 
 
 def _new_targets(spark, source_dir, as_of) -> DataFrame:
-    processed = processed_forms(spark, source_dir, as_of)
-    targets = fo.target_rows(processed).join(
-        processed.select("delivery_id", "received_at"), "delivery_id")
+    targets = fo.target_rows(processed_forms(spark, source_dir, as_of), extra=("received_at",))
     fresh = targets.join(_present_sessions(spark, source_dir), "session_id", "left_anti")
     return fresh.dropDuplicates(["session_id"])
 

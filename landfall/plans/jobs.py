@@ -194,7 +194,7 @@ def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame
     batches.write_batch(processed.select(*keep), root, "processed", batch_id)
     done = spark.read.parquet(batches.batch_path(root, "processed", batch_id))
 
-    target = fo.target_rows(done).join(done.select("delivery_id", "received_at"), "delivery_id")
+    target = fo.target_rows(done, extra=("received_at",))
     batches.write_batch(target.drop("received_at"), root, "target", batch_id)
     batches.write_batch(fo.outbox_rows(target), root, "outbox", batch_id)
     batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events_processing", batch_id)
