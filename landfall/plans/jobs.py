@@ -382,3 +382,89 @@ def email_relay(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_O
     root = run_folder(spark, "email-relay")
     return run_email_relay(spark, tables.email_attempts(spark, source_dir), tables.form_events(spark, source_dir),
                            root, 0, as_of)
+
+
+# Consumer handoff ---------------------------------------------------------------
+
+HANDOFF_LOG_SCHEMA = "form_id string, delivered_at timestamp, consumer string, created_at timestamp"
+
+
+def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int = 0, limit: int = 10,
+                consumer: str = "consumer", as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Hand the ``limit`` oldest READY forms over, each form at most once ever.
+
+    Forms in the source handoff table or in earlier committed batches of this
+    log are never selected again. The selection is appended to the handoff log
+    with DELIVERED_TO_BOT events and committed before it is returned.
+    """
+    from landfall.plans import lifecycle as lp
+    lp.check_handoff_limit(limit)
+    configure(spark)
+    logged = (batches.read_committed(spark, root, "handoff_log", HANDOFF_LOG_SCHEMA)
+              .filter(F.col("batch") < int(batch_id)).select("form_id"))
+    picked = lp.bot_handoff(spark, source_dir, limit, as_of, handoff_log=logged)
+    log = picked.select("form_id", F.lit(as_of).alias("delivered_at"), F.lit(consumer).alias("consumer"),
+                        "created_at", "rank")
+    batches.write_batch(log, root, "handoff_log", batch_id)
+    written = spark.read.parquet(batches.batch_path(root, "handoff_log", batch_id))
+    events = _events_of(written, F.array(_event(
+        _held_event_base(F.col("form_id")), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
+        F.to_json(F.struct(F.col("consumer").alias("consumer"))), F.col("delivered_at"))))
+    batches.write_batch(events, root, "handoff_events", batch_id)
+    batches.commit(spark, root, batch_id, ["handoff_log", "handoff_events"])
+    return written.select("form_id", "created_at", F.col("rank").cast("int").alias("rank"))
+
+
+def bot_handoff(spark: SparkSession, source_dir: str, limit: int = 10, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Hand the oldest READY forms to the consumer, logging them first."""
+    return run_handoff(spark, source_dir, run_folder(spark, "handoff"), 0, limit, as_of=as_of)
+
+
+# Operator retries -----------------------------------------------------------------
+
+def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame, requests: DataFrame,
+                       replies: DataFrame, root: str, batch_id: int = 0, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Apply retry requests: record the before image, and process at once when asked.
+
+    Selected forms are reset to PENDING with zero attempts (their error code
+    kept); one RETRY_REQUESTED event per (request, form) carries the before
+    image. Forms selected by a request with ``process_now`` are processed
+    again from their held body, and their outcome and events are written too.
+    """
+    from landfall.plans import lifecycle as lp
+    configure(spark)
+    selected = lp.retry_selection(held, attempts, requests.select(
+        "request_id", "requested_at", "form_ids", "session_ids", "statuses")).select(
+        "request_id", "form_id", F.col("status").alias("previous_status"),
+        F.col("attempts").cast("int").alias("previous_attempts"), F.col("last_error_code").alias("kept_error_code"))
+    batches.write_batch(selected, root, "retry_selection", batch_id)
+    chosen = spark.read.parquet(batches.batch_path(root, "retry_selection", batch_id)).join(
+        requests.select("request_id", "requested_at", "process_now"), "request_id")
+    before = F.to_json(F.struct(F.col("request_id").alias("requestId"),
+                                F.col("previous_status").alias("previousStatus"),
+                                F.col("previous_attempts").alias("previousAttempts")))
+    base = F.pmod(F.xxhash64(F.lit("retry"), F.col("request_id"), F.col("form_id")), F.lit(1 << 58))
+    events = _events_of(chosen, F.array(_event(base, 11, F.col("form_id"), "RETRY_REQUESTED",
+                                               F.col("kept_error_code"), before, F.col("requested_at"))))
+    batches.write_batch(events, root, "retry_events", batch_id)
+    now = chosen.filter(F.col("process_now")).select("form_id").distinct()
+    inputs = (held.join(now, "form_id", "left_semi")
+              .select("form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
+                      _held_event_base(F.col("form_id")).alias("delivery_id"),
+                      jb.parse_exactly_one(F.col("raw_payload")).alias("parsed")))
+    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of)
+    keep = ["delivery_id", "form_id", "status", "error_code", "issues", "unknown_fields", "warnings",
+            "date_of_birth"]
+    batches.write_batch(processed.select(*keep), root, "retry_processed", batch_id)
+    done = spark.read.parquet(batches.batch_path(root, "retry_processed", batch_id))
+    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "retry_processing_events", batch_id)
+    batches.commit(spark, root, batch_id, ["retry_selection", "retry_events", "retry_processed",
+                                           "retry_processing_events"])
+    return spark.read.parquet(batches.batch_path(root, "retry_selection", batch_id))
+
+
+def retry_request_apply(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Apply every operator retry request; the forms each one resets, with their before image."""
+    return run_retry_requests(spark, tables.held_forms(spark, source_dir), tables.form_attempts(spark, source_dir),
+                              tables.retry_requests(spark, source_dir), tables.geocode_replies(spark, source_dir),
+                              run_folder(spark, "retries"), 0, as_of)
