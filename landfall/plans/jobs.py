@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import jsonbody as jb
+from landfall.functions.contract import failure_message
 from landfall.functions.text import utc_date
 from landfall.operators import forms as fo
 from landfall.operators import intake as op
@@ -159,7 +160,7 @@ def _processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
                     .when(code.startswith("GEOCODE"), F.lit("GEOCODE_FAILED"))
                     .otherwise(F.lit("PROCESSING_FAILED")))
     failure_detail = (F.when(code == "SCHEMA_VALIDATION_FAILED", F.to_json(F.struct(
-        F.lit("schema validation failed").alias("message"), F.col("issues").alias("issues"))))
+        failure_message(F.col("issues")).alias("message"), F.col("issues").alias("issues"))))
         .when(code == "INVALID_DATE_OF_BIRTH", F.to_json(F.struct(
             F.lit("date_of_birth").alias("field"), F.col("date_of_birth").alias("value"))))
         .otherwise(F.to_json(F.struct(F.lower(F.regexp_replace(code, "_", " ")).alias("message")))))
