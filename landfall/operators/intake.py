@@ -142,15 +142,16 @@ def classify(keyed: DataFrame, held_key_df: DataFrame, order=ARRIVAL_ORDER) -> D
                         F.when(F.col("held_form_id").isNull(), F.col("first_delivery_id"))))
 
 
-def intake_outcomes(door: DataFrame, classified: DataFrame) -> DataFrame:
-    """One row per delivery: reject reason or dedup outcome (form_intake_batch shape)."""
+def intake_outcomes(door: DataFrame, classified: DataFrame, extra: tuple = ()) -> DataFrame:
+    """One row per delivery: reject reason or dedup outcome (plus ``extra`` columns
+    present on both inputs)."""
     rejects = (door.filter(F.col("verdict") != jb.ACCEPTED)
                .select("delivery_id", F.col("verdict").alias("outcome"),
                        F.lit(None).cast("boolean").alias("synthesised"),
-                       F.lit(None).cast("string").alias("session_key")))
+                       F.lit(None).cast("string").alias("session_key"), *extra))
     kept = classified.select(
         "delivery_id", "outcome", "synthesised",
-        F.when(~F.col("synthesised"), F.col("session_key")).alias("session_key"))
+        F.when(~F.col("synthesised"), F.col("session_key")).alias("session_key"), *extra)
     return rejects.unionByName(kept)
 
 
