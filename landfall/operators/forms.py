@@ -48,8 +48,10 @@ def validate_contract(df: DataFrame) -> DataFrame:
 
 
 def validation_issues(df: DataFrame) -> DataFrame:
-    return (with_issues(df)
-            .select("delivery_id", F.explode("issues").alias("i"))
+    """One row per failing field. Only bodies with issues reach the explode, and
+    they reach it as a plain column, so the checks are evaluated once."""
+    failing = keep_rows(with_issues(df).select("delivery_id", "issues"), F.size("issues") > 0)
+    return (failing.select("delivery_id", F.explode("issues").alias("i"))
             .select("delivery_id", "i.field", "i.code", "i.message"))
 
 
@@ -107,8 +109,8 @@ def with_warnings(projected: DataFrame) -> DataFrame:
 
 
 def quality_warnings(projected: DataFrame) -> DataFrame:
-    return (with_warnings(projected)
-            .select("delivery_id", F.posexplode("warnings").alias("pos", "w"))
+    warned = keep_rows(with_warnings(projected).select("delivery_id", "warnings"), F.size("warnings") > 0)
+    return (warned.select("delivery_id", F.posexplode("warnings").alias("pos", "w"))
             .select("delivery_id", (F.col("pos") + 1).cast("int").alias("seq"), "w.code", "w.field"))
 
 
