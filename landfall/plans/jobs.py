@@ -96,8 +96,19 @@ def held_as_of(spark: SparkSession, base_held: DataFrame, root: str, batch_id: i
                             "received_at").unionByName(added)
 
 
+HELD_KEYS_SCHEMA = "session_key string, held_form_id string, held_hash string"
+
+
+def held_keys_as_of(spark: SparkSession, base_keys: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Keys of the held forms: precomputed base keys plus keys of forms that
+    earlier committed batches added (narrow tables, no re-parsing)."""
+    added = (batches.read_committed(spark, root, "held_keys", HELD_KEYS_SCHEMA)
+             .filter(F.col("batch") < int(batch_id)).drop("batch"))
+    return base_keys.select("session_key", "held_form_id", "held_hash").unionByName(added)
+
+
 def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame, root: str,
-               batch_id: int = 0, order=op.ARRIVAL_ORDER) -> DataFrame:
+               batch_id: int = 0, order=op.ARRIVAL_ORDER, base_keys: DataFrame | None = None) -> DataFrame:
     """Land, door-check, dedupe and classify one batch of deliveries.
 
     Writes landed, door, quarantine, outcomes, held and events, then commits.
@@ -113,8 +124,10 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
                   .select("delivery_id", "received_at", "verdict", "body_bytes", "body_head"))
     batches.write_batch(quarantine, root, "quarantine", batch_id)
 
-    held = held_as_of(spark, base_held, root, batch_id)
-    held_keys = op.held_keys(held)
+    if base_keys is None:
+        held_keys = op.held_keys(held_as_of(spark, base_held, root, batch_id))
+    else:
+        held_keys = held_keys_as_of(spark, base_keys, root, batch_id)
     keyed = facts.filter(F.col("verdict") == jb.ACCEPTED)
     classified = op.classify(keyed.select("delivery_id", "received_at", "session_key", "synthesised",
                                           "payload_hash"), held_keys, order)
@@ -132,6 +145,8 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
                 .select("form_id", F.col("session_key").alias("session_id"), "application_reference",
                         F.col("body").alias("raw_payload"), "received_at"))
     batches.write_batch(new_held, root, "held", batch_id)
+    batches.write_batch(created.select("session_key", F.col("form_id").alias("held_form_id"),
+                                       F.col("payload_hash").alias("held_hash")), root, "held_keys", batch_id)
 
     did, o = F.col("delivery_id"), F.col("outcome")
     received = _event(did, SLOT_RECEIVED, F.col("form_id"), "RECEIVED", None,
@@ -147,7 +162,7 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
                                          F.when(o == op.DUPLICATE, duplicate),
                                          F.when(o == op.CONFLICT, conflict)))
     batches.write_batch(events, root, "events", batch_id)
-    batches.commit(spark, root, batch_id, ["landed", "door", "quarantine", "outcomes", "held", "events"])
+    batches.commit(spark, root, batch_id, ["landed", "door", "quarantine", "outcomes", "held", "held_keys", "events"])
     return spark.read.parquet(batches.batch_path(root, "outcomes", batch_id))
 
 
