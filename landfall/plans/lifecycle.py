@@ -58,7 +58,7 @@ def due_forms(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF)
     due = (_fold(spark, source_dir, as_of)
            .filter((F.col("status") == lc.PENDING) & (F.col("next_attempt_at") <= F.lit(as_of)))
            .select("form_id", "attempts", "next_attempt_at"))
-    return global_rank(due, [F.col("next_attempt_at"), F.col("form_id")])
+    return global_rank(due, [F.col("next_attempt_at"), F.col("form_id")], F.unix_micros("next_attempt_at"))
 
 
 def form_list(spark: SparkSession, source_dir: str, status: str | None = lc.DEAD_LETTER,
