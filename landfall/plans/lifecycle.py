@@ -8,7 +8,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions import failures as fl
 from landfall.functions.text import utc_date
 from landfall.operators import email as em
 from landfall.operators import forms as fo
