@@ -38,7 +38,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeated = grouped(narrow, "hash").where("group_size > 1 and keep_id is not null")
     # The bytes of every member of a group against those of the chosen row.
     members = texts.join(repeated.select("hash", "keep_id"), "hash")
-    models = members.where("doc_id = keep_id").groupBy("hash").agg(F.first("text").alias("model"))
+    # No id of a group lies beyond the chosen one. As a range, not an equality, this
+    # leaves the join's key alone, so that both joins read the same shuffle of the texts.
+    chosen_row = "doc_id <= keep_id" if keep == "smallest" else "doc_id >= keep_id"
+    models = members.where(chosen_row).groupBy("hash").agg(F.first("text").alias("model"))
     collided = (members.join(models, "hash").where("text != model")
                 .select("doc_id", "hash", F.col("text").alias("other")).distinct())
     told_apart = narrow.join(collided, ["doc_id", "hash"], "left")
