@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,6 +24,7 @@ from landfall.llm.staging import ship_package, staged
 from landfall.llm.tokens import word_encoder
 
 RANKED_TOGETHER = 200_000  # pieces that one task numbers
+HANDED_ON = 1_000_000      # ids handed back to Spark at once
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
@@ -35,21 +36,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id:
     counts the document's ids before the piece.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                ids += end
-                rows += [(doc_id, at // (4 * size), at // 4, min(size, (len(ids) - at) // 4), ids[at:at + 4 * size])
-                         for at in range(0, len(ids), 4 * size)]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
-
-    return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-            .mapInPandas(run, f"doc_id {id_type}, piece int, start long, length long, ids binary"))
+            rows, held = [], 0
+            for at, ids in enumerate(encoder.encode(batch["text"])):
+                ids = np.append(ids, end_id).astype("<u4")
+                rows += [(at, start // size, start, min(size, len(ids) - start), ids[start:start + size].tobytes())
+                         for start in range(0, len(ids), size)]
+                if (held := held + len(ids)) >= HANDED_ON or at + 1 == len(batch):
+                    from_, *columns = map(list, zip(*rows))
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(from_)), *(
+                        pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary())))],
+                        ["doc_id", "piece", "start", "length", "ids"])
+                    rows, held = [], 0
+
+    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+            .mapInArrow(run, f"doc_id {id_type}, piece int, start long, length long, ids binary"))
 
 
 def _pair(left: np.ndarray, gap: int, most: int) -> list[int] | None:

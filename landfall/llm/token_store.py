@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -169,29 +170,26 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     ship_package(docs.sparkSession)
     folder = folder or run_folder(docs.sparkSession, "token-files")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        width = 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        encoder, end = word_encoder(tokenizer_file, f"<u{width}"), np.array([end_id], f"<u{width}").tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_file)
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         shard, last, shards = None, None, []
         for batch in batches:
-            keys = [None if pd.isna(k) else int(k) for k in batch["doc_id"]]
-            for key, ids in zip(keys, encoder.encode(batch["text"].tolist())):
+            for key, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 if shard and shard.starts[-1] * width >= SHARD_BYTES and key != last:  # a key's rows stay together
                     shards.append(shard.close())
                     shard = None
                 shard = shard or ShardWriter(folder, width)
-                shard.add(key, ids + end)
+                shard.add(key, np.append(ids, end_id).astype(f"<u{width}").tobytes())
                 last = key
         if shard:
             shards.append(shard.close())
-        yield pd.DataFrame(shards, columns=["file", "first_key", "last_key", "documents", "tokens"]).astype(
-            {"first_key": "Int64", "last_key": "Int64"})
+        yield pa.RecordBatch.from_pylist(shards, pa.schema([("file", pa.string()), *(
+            (c, pa.int64()) for c in ("first_key", "last_key", "documents", "tokens"))]))
 
-    ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    ordered = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    shards = staged(ordered.mapInPandas(run, "file string, first_key long, last_key long, documents long, tokens long"), "token-shards")
+    shards = staged(ordered.mapInArrow(run, "file string, first_key long, last_key long, documents long, tokens long"), "token-shards")
     before = Window.orderBy(F.col("first_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     return folder, shards.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
@@ -217,5 +215,5 @@ def read_token_files(folder: str, shards: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": keys, "start": start + shard.starts[:-1],
                                     "n_tokens": np.diff(shard.starts), "ids_crc32": sums})
 
-    return (shards.select("file", "start").repartition(F.col("file"))
+    return (shards.select("file", "start").repartition(max(1, shards.count()), "file")  # a task for each shard
             .mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))

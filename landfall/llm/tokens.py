@@ -1,86 +1,116 @@
 """Whole texts to token ids, one distinct word at a time.
 
-Both supported kinds of byte-pair tokenizers never merge across white space,
-so the ids of a text are the ids of its words in order. A worker remembers the
-words it has met, which makes encoding many times cheaper than running every
-text through the tokenizer.
+Byte-pair tokenizers of both supported kinds never merge across the start of a
+word, so the ids of a text are the ids of its words in order. A batch of texts
+is cut into words and reduced to its distinct ones in Arrow; a worker remembers
+the ids of the words it has met, and only new ones go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
 
-# Words remembered per worker before it starts anew (about 150 MB).
-MOST_WORDS = 700_000
+MOST_WORDS = 1_000_000     # words a worker remembers, about 30 bytes each
+LONGEST_WORD = 80          # longer ones are not remembered
+TEXT_BYTES = 8 * 1024 * 1024  # of texts cut into words at once
+JOINED_AT_ONCE = 1_000_000    # ids put in place at once
 
-# Longer words are encoded each time they occur and not remembered.
-LONGEST_WORD = 80
+# Two characters of Unicode white space in a row: how they split depends on the whole run.
+SPACE = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SPACES = SPACE + SPACE
+# Words end before punctuation, which is often all that tells two apart.
+WORD_END = r"([\p{L}\p{N}])([!-/:-@\[-`{-~])"
 
-# White space at an edge or next to other white space; such lines are encoded whole.
-LOOSE_SPACE = re.compile(r"\A\s|\s\Z|\s\s|[^\S ]")
 
-# A line end next to other white space is one run with it; such texts are encoded whole.
-LOOSE_BREAK = re.compile(r"\A\n|\n\Z|\s\n|\n\s")
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut ``sizes`` into runs that sum to about ``most``, each of one entry at least."""
+    if len(sizes):
+        run = (np.cumsum(sizes) - sizes) // most
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)]
+        yield from zip(cuts, cuts[1:])
+
+
+def _gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The pieces ``pool[start:start + size]`` one after another."""
+    before = np.cumsum(sizes) - sizes
+    return pool[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
-    """Encodes texts to little-endian ids of ``dtype``.
+    """Encodes texts with a tokenizer file and remembers the words it has met.
 
-    ``keeps_spaces`` tells whether the tokenizer marks a space as part of the
-    word behind it (byte-level) or drops white space altogether.
+    Control strings in a text are ordinary text. ``keeps_spaces`` tells whether
+    the tokenizer counts a space to the word behind it (byte-level) or drops
+    white space altogether.
     """
 
-    def __init__(self, tokenizer_file: str, dtype: str = "<u4"):
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.dtype = np.dtype(dtype)
+        self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)
-        self.first: dict[str, bytes] = {}   # at the start of a line
-        self.later: dict[str, bytes] = {}   # behind a space
-        self.long: list[tuple[dict[str, bytes], str]] = []
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > MOST_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for word, made in zip(new, self.tokenizer.encode_batch([before + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(made.ids, self.dtype).tobytes()
-        self.long += [(known, w) for w in new if len(w) > LONGEST_WORD]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as raw bytes."""
-        made = self._encode(texts)
-        while self.long:
-            known, word = self.long.pop()
-            known.pop(word, None)
-        return made
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        self.words = pa.array([], pa.string())
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
         if not self.keeps_spaces:
-            # Other white space stays inside a word; the tokenizer drops it there.
-            split = [t.replace("\n", " ").split(" ") for t in texts]
-            self._learn(self.later, set().union(*split), "")
-            return [b"".join(map(self.later.__getitem__, words)) for words in split]
-        lines = [[[line] if LOOSE_SPACE.search(line) else line.split(" ") for line in t.split("\n")]
-                 if not LOOSE_BREAK.search(t) else [[t]] for t in texts]
-        self._learn(self.first, {words[0] for text in lines for words in text} | {"\n"}, "")
-        self._learn(self.later, set().union(*(words[1:] for text in lines for words in text)), " ")
-        first, later, line_end = self.first.__getitem__, self.later.__getitem__, self.first["\n"]
-        return [line_end.join(first(words[0]) + b"".join(map(later, words[1:])) for words in text) for text in lines]
+            texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
+            return pc.split_pattern(texts, " ")
+        # Cut before each space and around each line end, at a character that no text has.
+        mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", f"{mark}\n{mark}")
+        cut = pc.replace_substring_regex(cut, WORD_END, rf"\1{mark}\2")
+        return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, SPACES), texts, cut), mark)
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it each of the distinct ``words`` starts and how many ids it has."""
+        known = pc.index_in(words, value_set=self.words)
+        new = words.filter(known.is_null())
+        made = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, made), np.int64, len(made))
+        pool = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32, sizes.sum())])
+        starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        at = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        at[at < 0] = len(self.words) + np.arange(len(new))
+        short = pc.less_equal(pc.utf8_length(new), LONGEST_WORD)
+        if len(self.words) < MOST_WORDS:
+            kept = np.flatnonzero(short.to_numpy(zero_copy_only=False))
+            old = len(self.words)
+            self.words = pa.concat_arrays([self.words, new.filter(short)])
+            self.ids = np.concatenate([self.ids, _gather(pool, starts[old + kept], sizes[kept])])
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes[kept]))
+        return pool, starts[at], starts[at + 1] - starts[at]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; null texts count as empty."""
+        texts = texts.fill_null("")
+        for begin, end in _runs(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), TEXT_BYTES):
+            split = self._split(texts.slice(begin, end - begin))
+            words = split.flatten().dictionary_encode()
+            pool, starts, sizes = self._look_up(words.dictionary)
+            at = words.indices.to_numpy()
+            cuts = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)))
+            total = np.append(0, np.cumsum(sizes[at]))[cuts]  # ids before each text
+            for a, b in _runs(np.diff(total), JOINED_AT_ONCE):
+                some = at[cuts[a]:cuts[b]]
+                ids = _gather(pool, starts[some], sizes[some])
+                yield from np.split(ids, total[a + 1:b] - total[a])
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str, dtype: str = "<u4") -> WordEncoder:
+def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return WordEncoder(tokenizer_file, dtype)
+    return WordEncoder(tokenizer_file)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,13 +28,16 @@ def crc(ids):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_by_word_ids_equal_whole_text_ids(name, monkeypatch):
+@pytest.mark.parametrize("joined", [7, 1_000_000])
+def test_word_by_word_ids_equal_whole_text_ids(name, joined, monkeypatch):
     monkeypatch.setattr(tokens, "MOST_WORDS", 50)
+    monkeypatch.setattr(tokens, "JOINED_AT_ONCE", joined)
+    monkeypatch.setattr(tokens, "TEXT_BYTES", 20 * joined)
     encoder = WordEncoder(tokenizer_path(name))
     for _ in range(2):
-        made = encoder.encode([t or "" for t in TEXTS])
-        assert [[*np.frombuffer(m, "<u4").tolist(), 0] for m in made] == whole(name)
-    assert all(len(w) <= tokens.LONGEST_WORD for w in [*encoder.first, *encoder.later])
+        assert [[*ids.tolist(), 0] for ids in encoder.encode(pa.array(TEXTS))] == whole(name)
+    assert max(map(len, encoder.words.to_pylist())) <= tokens.LONGEST_WORD
+    assert not list(encoder.encode(pa.array([], pa.string())))
 
 
 def test_packed_pieces_hold_every_token_and_fill_sequences(spark, monkeypatch):
