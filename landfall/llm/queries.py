@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from landfall.llm.exact_dedup import exact_duplicates
 from landfall.llm.packing import pack, token_pieces
+from landfall.llm.quality_model import fit_quality
+from landfall.llm.quality_rules import quality_rules
 from landfall.llm.simhash import simhash_groups
 from landfall.llm.token_store import read_token_files, write_token_files
 from landfall.llm.tokens import tokenizer_path
 from landfall.sources.tables import read_table
 
+GOOD_SCORE = 0.3
+
 
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which of the documents with an equal text stays: the latest."""
@@ -32,3 +36,17 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every document's token ids to indexed binary files and read them back."""
     return read_token_files(*write_token_files(read_table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json")))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document, by a model that never saw the labels of held-out documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, source_dir, "documents")
+    model = fit_quality(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.column("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of every document's text and whether the quality rules keep it."""
+    return quality_rules(read_table(spark, source_dir, "documents"))

@@ -31,7 +31,7 @@ SPACES = SPACE + SPACE
 WORD_END = r"([\p{L}\p{N}])([!-/:-@\[-`{-~])"
 
 
-def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+def runs_of(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Cut ``sizes`` into runs that sum to about ``most``, each of one entry at least."""
     if len(sizes):
         run = (np.cumsum(sizes) - sizes) // most
@@ -94,14 +94,14 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; null texts count as empty."""
         texts = texts.fill_null("")
-        for begin, end in _runs(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), TEXT_BYTES):
+        for begin, end in runs_of(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), TEXT_BYTES):
             split = self._split(texts.slice(begin, end - begin))
             words = split.flatten().dictionary_encode()
             pool, starts, sizes = self._look_up(words.dictionary)
             at = words.indices.to_numpy()
             cuts = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)))
             total = np.append(0, np.cumsum(sizes[at]))[cuts]  # ids before each text
-            for a, b in _runs(np.diff(total), JOINED_AT_ONCE):
+            for a, b in runs_of(np.diff(total), JOINED_AT_ONCE):
                 some = at[cuts[a]:cuts[b]]
                 ids = _gather(pool, starts[some], sizes[some])
                 yield from np.split(ids, total[a + 1:b] - total[a])
