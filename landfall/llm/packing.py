@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.llm.staging import ship_package, staged
-from landfall.llm.tokens import word_encoder
+from landfall.llm.tokens import tokenizer_path, word_encoder
 
 RANKED_TOGETHER = 200_000  # pieces that one task numbers
 HANDED_ON = 1_000_000      # ids handed back to Spark at once
@@ -148,3 +148,9 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
                                    "length long, _from long, _to long, _sequence long, offset long")
     return (ranked.join(F.broadcast(places), "length").where("_rank between _from and _to")
             .select(*named, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"), "offset"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int = 2048) -> DataFrame:
+    """Where every piece of every document goes, with the checksum of its ids in place of the ids."""
+    pieces = token_pieces(docs, tokenizer_file or tokenizer_path("word_bpe_49k.json"), size)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size)

@@ -26,6 +26,7 @@ MOST_LABELLED = 3_000   # labelled texts that the model is fitted on
 MOST_CLASSES = 20_000   # words and shapes with vectors of their own
 SIZE, ONES, AROUND = 128, 8, 2
 HIDDEN, STEPS, RATE, DECAY = 32, 400, 0.01, 1e-4
+PAIRED_AT_ONCE = 100_000
 TEXT_BYTES = 4 * 1024 * 1024
 SPACE = r"[\t-\r ]+"
 SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
@@ -71,9 +72,11 @@ class QualityModel:
         text = np.repeat(np.arange(len(counts)), counts)
         vectors = index.copy()
         for away in range(1, AROUND + 1):
-            near = text[away:] == text[:-away]
-            for a, b in ((ids[away:], ids[:-away]), (ids[:-away], ids[away:])):
-                np.add.at(vectors, a[near], index[b[near]])
+            near = np.flatnonzero(text[away:] == text[:-away])
+            for some in np.array_split(near, 1 + len(near) // PAIRED_AT_ONCE):
+                a, b = ids[some], ids[some + away]
+                np.add.at(vectors, a, index[b])
+                np.add.at(vectors, b, index[a])
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-6)
         self._train(self._pool(ids, counts, self.vectors), np.array(labels, np.float64), rng)
 

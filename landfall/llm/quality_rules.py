@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landfall.llm.staging import staged
 
 SPACE = r"\x20\x09-\x0D"
+LOOSE = rf"[{SPACE}0-9]{{2,}}|[\x09-\x0D0-9]"  # all but single spaces: lines compare with one space instead
 FEWEST_WORDS = 50
 MOST_REPEATED = 50      # percent of the words in repeated windows
 MOST_DOCUMENTS = 20     # of one host that may share a line
@@ -26,7 +27,7 @@ WINDOW = 3
 
 def _lines(text: Column) -> Column:
     """The lines that hold a word."""
-    return F.filter(F.split(text, "\n"), lambda line: F.translate(line, " \t\n\x0b\f\r", "") != "")
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
 
 
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,14 +37,15 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     more than once in the text.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = texts.select("doc_id", "text", F.regexp_extract_all("text", F.lit(f"([^{SPACE}]+)"), F.lit(1)).alias("words"))
+    words = texts.select("doc_id", "text", F.regexp_extract_all("text", F.lit(f"([^{SPACE}]+)"), F.lit(1)).alias("words"),
+                         _lines(F.col("text")).alias("lines"))
     n = F.size("words")
     ahead = [F.slice("words", 1 + k, F.greatest(n - WINDOW + 1, F.lit(0))) for k in range(WINDOW)]
     windows = words.select(
         "doc_id", n.cast("long").alias("n_words"),
-        F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        (F.size(_lines(F.col("text"))) - F.size(F.array_distinct(_lines(F.col("text"))))).cast("long").alias("n_dup_lines"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform(F.arrays_zip(*(a.alias(f"w{k}") for k, a in enumerate(ahead))),
                     lambda w, at: F.struct(F.xxhash64(w).alias("window"), at.alias("at"))).alias("windows"))
     # Equal windows are neighbours once sorted; each such pair covers the words of both.
@@ -60,7 +62,7 @@ def boilerplate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         _lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
     # Lines compare without regard to case, white space and digits.
     hashed = lines.select("doc_id", "host", F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, f"[{SPACE}0-9]+", " ")))).alias("line"),
+        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, LOOSE, " ")))).alias("line"),
         F.length(line).alias("chars"))).alias("lines"))
     nothing = F.array(F.lit(0).cast("long"))
     placed = hashed.select("doc_id", "host", F.explode(F.arrays_zip(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.chat import conversation_digests, format_turns
 from landfall.llm.exact_dedup import exact_duplicates
-from landfall.llm.packing import pack, token_pieces
+from landfall.llm.packing import pack_documents
 from landfall.llm.quality_model import fit_quality
 from landfall.llm.quality_rules import quality_rules
 from landfall.llm.simhash import simhash_groups
@@ -15,6 +16,7 @@ from landfall.llm.tokens import tokenizer_path
 from landfall.sources.tables import read_table
 
 GOOD_SCORE = 0.3
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"  # a fifth of the labels only measures the model
 
 
 def exact_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,8 +31,7 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    pieces = token_pieces(read_table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
-    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+    return pack_documents(read_table(spark, source_dir, "documents"))
 
 
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,13 +41,17 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, by a model that never saw the labels of held-out documents."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, source_dir, "documents")
-    model = fit_quality(docs, read_table(spark, source_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.column("text").alias("score"))
+    model = fit_quality(docs, read_table(spark, source_dir, "labels").where(f"not ({HELD_OUT})"))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), model.column("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures of every document's text and whether the quality rules keep it."""
     return quality_rules(read_table(spark, source_dir, "documents"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and read them back: per conversation, digests of what was found."""
+    return conversation_digests(format_turns(turns, tokenizer_path("byte_bpe_50k.json")), tokenizer_path("byte_bpe_50k.json"))
