@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.llm.chat import conversation_digests, format_turns
 from landfall.llm.exact_dedup import exact_duplicates
+from landfall.llm.html_text import fit_main_text
+from landfall.llm.merge_dropout import encode_with_dropout
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality_model import fit_quality
 from landfall.llm.quality_rules import quality_rules
@@ -55,3 +57,15 @@ def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations for training and read them back: per conversation, digests of what was found."""
     return conversation_digests(format_turns(turns, tokenizer_path("byte_bpe_50k.json")), tokenizer_path("byte_bpe_50k.json"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, source_dir, "pages")
+    return (pages.select("page_id", "url", fit_main_text().column("html").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def dropout_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids with merge-dropout, and whether they decode to its text."""
+    return encode_with_dropout(read_table(spark, source_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))

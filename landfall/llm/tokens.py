@@ -59,6 +59,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)
+        self._forget()
+
+    def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -72,11 +75,14 @@ class WordEncoder:
         cut = pc.replace_substring_regex(cut, WORD_END, rf"\1{mark}\2")
         return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, SPACES), texts, cut), mark)
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each of the distinct ``words`` starts and how many ids it has."""
         known = pc.index_in(words, value_set=self.words)
         new = words.filter(known.is_null())
-        made = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        made = self._encode_words(new.to_pylist())
         sizes = np.fromiter(map(len, made), np.int64, len(made))
         pool = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.int32, sizes.sum())])
         starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
