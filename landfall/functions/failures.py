@@ -31,7 +31,8 @@ LEASE_SECONDS = 60
 
 
 def retryable(code: Column) -> Column:
-    return ~code.isin(*PERMANENT_CODES)
+    """Whether a retry may help; a failure without a code counts as transient."""
+    return ~F.coalesce(code.isin(*PERMANENT_CODES), F.lit(False))
 
 
 def event_type_for(code: Column) -> Column:

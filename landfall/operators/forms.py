@@ -217,12 +217,10 @@ def notification(reference, session_id, form_id, received_at):
     ref = F.coalesce(reference, F.lit(""))
     subject = F.concat(F.lit("Form ingested: "), ref)
     body = F.concat_ws("\n",
-                       F.lit("A registration form has been ingested and transformed."),
-                       F.lit(""),
-                       F.concat(F.lit("Application reference: "), ref),
-                       F.concat(F.lit("Session id: "), F.coalesce(session_id, F.lit(""))),
-                       F.concat(F.lit("Form id: "), form_id),
-                       F.concat(F.lit("Ingested at: "), iso_utc_millis(received_at)))
+                       F.concat(F.lit("Application "), ref, F.lit(" is ready for review.")),
+                       F.concat(F.lit("It arrived on "), iso_utc_millis(received_at), F.lit(" in session "),
+                                F.coalesce(session_id, F.lit("")), F.lit(".")),
+                       F.concat(F.lit("Look it up as form "), form_id, F.lit(".")))
     return subject, body
 
 

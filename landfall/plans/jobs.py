@@ -34,7 +34,6 @@ from landfall.sources import batches, tables
 
 HELD_SCHEMA = ("form_id string, session_id string, application_reference string, raw_payload string, "
                "received_at timestamp")
-QUARANTINE_HEAD_CHARS = 200
 EVENT_SCHEMA = ("event_id long, form_id string, event_type string, error_code string, detail string, "
                 "created_at timestamp")
 EVENT_ARRAY = ("array<struct<event_id:bigint,form_id:string,event_type:string,error_code:string,"
@@ -85,7 +84,7 @@ def _door_facts(landed: DataFrame) -> DataFrame:
         "delivery_id", "received_at", "verdict", "received_kind", "session_key", "synthesised",
         "payload_hash", "application_reference",
         F.when(rejected, F.octet_length("body").cast("long")).alias("body_bytes"),
-        F.when(rejected, F.substring("body", 1, QUARANTINE_HEAD_CHARS)).alias("body_head"))
+        F.when(rejected, F.col("body")).alias("body"))
 
 
 def held_as_of(spark: SparkSession, base_held: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -116,12 +115,13 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
     session_key) read back from what was written.
     """
     configure(spark)
+    batches.withdraw(spark, root, batch_id, "landed")
     landed = land_raw(deliveries, root, batch_id)
     batches.write_batch(_door_facts(landed), root, "door", batch_id)
     facts = spark.read.parquet(batches.batch_path(root, "door", batch_id))
 
     quarantine = (facts.filter(F.col("verdict") != jb.ACCEPTED)
-                  .select("delivery_id", "received_at", "verdict", "body_bytes", "body_head"))
+                  .select("delivery_id", "received_at", "verdict", "body_bytes", "body"))
     batches.write_batch(quarantine, root, "quarantine", batch_id)
 
     if base_keys is None:
@@ -200,6 +200,7 @@ def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame
     events and the outcome report are all read from that copy, so they agree.
     """
     configure(spark)
+    batches.withdraw(spark, root, batch_id, "processed")
     latest = fo.latest_geocode_reply(replies)
     processed = fo.process(new_forms, latest, as_of)
     keep = ["delivery_id", "received_at", "session_key", "form_id", "status", "error_code", "issues",
@@ -282,9 +283,10 @@ def parked_forms(held: DataFrame, attempts: DataFrame) -> DataFrame:
     return held.join(parked.select("form_id"), "form_id", "left_semi")
 
 
-def _held_event_base(form_id: Column) -> Column:
-    """A per-form number for deriving event ids of held-form events."""
-    return F.pmod(F.xxhash64(F.lit("held-form"), form_id), F.lit(1 << 58))
+def _held_event_base(form_id: Column, batch_id: int, as_of: _dt.datetime) -> Column:
+    """A number per form and run for deriving event ids: running a batch again
+    gives the same ids, a later run gives others."""
+    return F.pmod(F.xxhash64(F.lit("held-form"), form_id, F.lit(int(batch_id)), F.lit(as_of)), F.lit(1 << 58))
 
 
 def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replies: DataFrame, root: str,
@@ -299,7 +301,7 @@ def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replie
     parked = parked_forms(held, attempts)
     inputs = parked.select(
         "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
-        _held_event_base(F.col("form_id")).alias("delivery_id"),
+        _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
         jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
     processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of,
                            fallbacks=RENAMED_FIELDS if fallbacks is None else fallbacks)
@@ -376,18 +378,22 @@ def relay_plan(sends: DataFrame, events: DataFrame, as_of: _dt.datetime = AS_OF)
 
 def run_email_relay(spark: SparkSession, sends: DataFrame, events: DataFrame, root: str, batch_id: int = 0,
                     as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """One relay pass: write the claims to the send log and the parking events, then commit."""
+    """One relay pass: log claims and parked messages' failures, write parking events, then commit."""
     configure(spark)
     batches.write_batch(relay_plan(sends, events, as_of), root, "relay_plan", batch_id)
     plan = spark.read.parquet(batches.batch_path(root, "relay_plan", batch_id))
-    base = _held_event_base(F.col("form_id"))
-    claims = plan.filter(F.col("action") == RELAY_CLAIM).select(
-        (base * F.lit(16) + F.lit(14)).alias("send_id"), "form_id", F.lit("CLAIM").alias("kind"),
-        F.lit(as_of).alias("ts"), F.lit(None).cast("string").alias("error"))
+    base = _held_event_base(F.col("form_id"), batch_id, as_of)
+    # The log is read in the order of send_id, so new rows follow its greatest one.
+    last = sends.agg(F.coalesce(F.max("send_id"), F.lit(0))).first()[0]
+    park = F.col("action") == RELAY_PARK
+    logged = plan.filter(park | (F.col("action") == RELAY_CLAIM)).select(
+        (F.lit(last + 1) + F.monotonically_increasing_id()).alias("send_id"), "form_id",
+        F.when(park, "FAILED").otherwise("CLAIM").alias("kind"), F.lit(as_of).alias("ts"),
+        F.when(park, "EMAIL_WORKER_CRASHED").alias("error"))
     parked = _events_of(plan.filter(F.col("action") == RELAY_PARK), F.array(_event(
         base, 13, F.col("form_id"), "DEAD_LETTERED", "EMAIL_WORKER_CRASHED",
         F.to_json(F.struct(F.col("attempts").alias("attempts"))), F.lit(as_of))))
-    batches.write_batch(claims, root, "send_log", batch_id)
+    batches.write_batch(logged, root, "send_log", batch_id)
     batches.write_batch(parked, root, "relay_events", batch_id)
     batches.commit(spark, root, batch_id, ["relay_plan", "send_log", "relay_events"])
     return plan
@@ -424,7 +430,7 @@ def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int =
     batches.write_batch(log, root, "handoff_log", batch_id)
     written = spark.read.parquet(batches.batch_path(root, "handoff_log", batch_id))
     events = _events_of(written, F.array(_event(
-        _held_event_base(F.col("form_id")), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
+        _held_event_base(F.col("form_id"), batch_id, as_of), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
         F.to_json(F.struct(F.col("consumer").alias("consumer"))), F.col("delivered_at"))))
     batches.write_batch(events, root, "handoff_events", batch_id)
     batches.commit(spark, root, batch_id, ["handoff_log", "handoff_events"])
@@ -466,7 +472,7 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
     now = chosen.filter(F.col("process_now")).select("form_id").distinct()
     inputs = (held.join(now, "form_id", "left_semi")
               .select("form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
-                      _held_event_base(F.col("form_id")).alias("delivery_id"),
+                      _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
                       jb.parse_exactly_one(F.col("raw_payload")).alias("parsed")))
     processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of)
     keep = ["delivery_id", "form_id", "status", "error_code", "issues", "unknown_fields", "warnings",

@@ -282,11 +282,10 @@ NOTIFICATION_RENDER_SQL = """
 SELECT h.form_id,
        'Form ingested: ' || coalesce(h.application_reference, '') AS subject,
        concat_ws(chr(10),
-                 'A registration form has been ingested and transformed.', '',
-                 'Application reference: ' || coalesce(h.application_reference, ''),
-                 'Session id: ' || h.session_id,
-                 'Form id: ' || h.form_id,
-                 'Ingested at: ' || strftime(timezone('UTC', h.received_at), '%Y-%m-%dT%H:%M:%S.%gZ')) AS body
+                 'Application ' || coalesce(h.application_reference, '') || ' is ready for review.',
+                 'It arrived on ' || strftime(timezone('UTC', h.received_at), '%Y-%m-%dT%H:%M:%S.%gZ')
+                     || ' in session ' || h.session_id || '.',
+                 'Look it up as form ' || h.form_id || '.') AS body
 FROM held_forms h
 WHERE h.form_id IN (SELECT form_id FROM form_attempts WHERE kind = 'SUCCESS')
 """

@@ -2,9 +2,10 @@
 
 Each output of a job is written to ``<root>/<table>/batch=<id>/`` with
 overwrite, so replaying a batch rewrites the same files. After all outputs of
-a batch are written, a marker ``<root>/_commits/batch=<id>/`` is written.
-Readers join every table with the markers, so a batch whose writer died half
-way is invisible, and the outputs of one batch always agree.
+one step are written, a marker ``<root>/_commits/batch=<id>/step=<table>/``
+names them. Readers keep the batches whose marker names the table being read,
+so outputs of a step become visible together or not at all. A step that runs
+again first withdraws its marker.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 COMMITS = "_commits"
 
@@ -31,36 +32,53 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int,
     w.parquet(batch_path(root, table, batch_id))
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, outputs: list[str]) -> None:
-    """Mark a batch as complete; written last."""
-    marker = spark.createDataFrame(
-        [(int(batch_id), ",".join(outputs), _dt.datetime.now(_dt.timezone.utc))],
-        "batch long, outputs string, committed_at timestamp")
-    marker.coalesce(1).write.mode("overwrite").json(batch_path(root, COMMITS, batch_id))
+MARKER_SCHEMA = "outputs string, committed_at timestamp, batch long, step string"
 
 
-def committed_batches(spark: SparkSession, root: str) -> DataFrame:
+def _read_or(spark: SparkSession, read, schema: str) -> DataFrame:
+    """What ``read`` gives, or no rows if its path does not exist yet. Other errors are raised."""
     try:
-        return (spark.read.schema("batch long, outputs string, committed_at timestamp")
-                .json(f"{root.rstrip('/')}/{COMMITS}").select("batch").distinct())
-    except AnalysisException:
-        return spark.createDataFrame([], "batch long")
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _mark(spark: SparkSession, root: str, batch_id: int, step: str, outputs: list[str]) -> None:
+    marker = spark.createDataFrame(
+        [(",".join(outputs), _dt.datetime.now(_dt.timezone.utc))], "outputs string, committed_at timestamp")
+    marker.coalesce(1).write.mode("overwrite").json(f"{batch_path(root, COMMITS, batch_id)}/step={step}")
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, outputs: list[str]) -> None:
+    """Make the outputs of one step of a batch visible; written last. The first output names the step."""
+    _mark(spark, root, batch_id, outputs[0], outputs)
+
+
+def withdraw(spark: SparkSession, root: str, batch_id: int, output: str) -> None:
+    """Before a step writes again: hide what it committed earlier, if anything."""
+    if committed_batches(spark, root, output).filter(F.col("batch") == int(batch_id)).limit(1).count():
+        _mark(spark, root, batch_id, output, [])
+
+
+def committed_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """``batch`` of every committed batch of a table."""
+    path = f"{root.rstrip('/')}/{COMMITS}"
+    markers = _read_or(spark, lambda: spark.read.schema(MARKER_SCHEMA).json(path), MARKER_SCHEMA)
+    return markers.filter(F.array_contains(F.split("outputs", ","), table)).select("batch").distinct()
 
 
 def read_committed(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame:
-    """All committed batches of a table (with a ``batch`` column); empty when none."""
+    """All committed batches of a table, with a ``batch`` column.
+
+    Without a ``schema`` the table must exist; with one, a table that was never
+    written is empty.
+    """
     path = f"{root.rstrip('/')}/{table}"
-    try:
-        reader = spark.read.option("basePath", path)
-        if schema is not None:
-            reader = reader.schema(schema + ", batch long")
+    reader = spark.read.option("basePath", path)
+    if schema is None:
         df = reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch long")
-    return df.join(F.broadcast(committed_batches(spark, root)), "batch", "left_semi")
-
-
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return committed_batches(spark, root).filter(F.col("batch") == int(batch_id)).limit(1).count() > 0
+    else:
+        df = _read_or(spark, lambda: reader.schema(schema + ", batch long").parquet(path), schema + ", batch long")
+    return df.join(committed_batches(spark, root, table), "batch", "left_semi")

@@ -1,8 +1,12 @@
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from landfall.operators import email
 from landfall.plans import jobs, lifecycle
+from landfall.session import AS_OF
 from landfall.sources import batches, tables
 
 
@@ -45,3 +49,55 @@ def test_landing_a_batch_again_replaces_it(spark, small_dir):
     jobs.land_raw(deliveries, root, 3)
     again = jobs.land_raw(deliveries, root, 3)
     assert again.count() == deliveries.count()
+
+
+def test_outputs_of_a_step_appear_together(spark, small_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="landfall-atomic-")
+    args = (tables.deliveries(spark, small_dir), tables.held_forms(spark, small_dir),
+            tables.geocode_replies(spark, small_dir), root)
+    write = batches.write_batch
+
+    def stop_at_outbox(df, root, table, *rest, **more):
+        if table == "outbox":
+            raise RuntimeError("stopped")
+        write(df, root, table, *rest, **more)
+
+    monkeypatch.setattr(batches, "write_batch", stop_at_outbox)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.run_end_to_end(spark, *args)
+    assert batches.read_committed(spark, root, "target").count() == 0
+    assert batches.read_committed(spark, root, "outcomes").count() > 0
+    monkeypatch.setattr(batches, "write_batch", write)
+    jobs.run_end_to_end(spark, *args)
+    target = batches.read_committed(spark, root, "target").count()
+    assert target == batches.read_committed(spark, root, "outbox").count() > 0
+
+
+def test_a_rejected_body_is_kept_whole(spark):
+    body = "not json " * 400
+    deliveries = spark.createDataFrame([(1, dt.datetime(2026, 3, 1), body)], "delivery_id long, received_at timestamp, body string")
+    root = tempfile.mkdtemp(prefix="landfall-quarantine-")
+    jobs.run_intake(spark, deliveries, spark.createDataFrame([], jobs.HELD_SCHEMA), root)
+    assert [r.body for r in batches.read_committed(spark, root, "quarantine").collect()] == [body]
+
+
+def test_relay_rows_follow_the_log_and_parked_messages_can_be_revived(spark):
+    at = lambda minute: dt.datetime(2026, 3, 1, 0, minute)
+    log = [(k, "worn", "CLAIM", at(2 * k), None) for k in range(1, 6)] + [(6, "due", "CLAIM", at(20), None), (7, "due", "FAILED", at(21), "timeout")]
+    sends = spark.createDataFrame(log, "send_id long, form_id string, kind string, ts timestamp, error string")
+    events = spark.createDataFrame([], jobs.EVENT_SCHEMA)
+    root = tempfile.mkdtemp(prefix="landfall-relay-")
+    jobs.run_email_relay(spark, sends, events, root)
+    added = batches.read_committed(spark, root, "send_log").drop("batch")
+    rows = {r.form_id: r for r in added.collect()}
+    assert (rows["worn"].kind, rows["worn"].error, rows["due"].kind) == ("FAILED", "EMAIL_WORKER_CRASHED", "CLAIM")
+    assert min(r.send_id for r in rows.values()) > 7 and rows["worn"].send_id != rows["due"].send_id
+    states = {r.form_id: r.status for r in email.email_states(sends.unionByName(added), AS_OF).collect()}
+    assert states["worn"] == "DEAD_LETTER"
+
+
+def test_event_ids_of_later_runs_differ(spark):
+    form = F.lit("f")
+    ids = spark.range(1).select(*(jobs._held_event_base(form, b, t).alias(f"x{k}") for k, (b, t) in enumerate(
+        [(0, AS_OF), (0, AS_OF), (1, AS_OF), (0, AS_OF + dt.timedelta(days=1))]))).first()
+    assert ids[0] == ids[1] and len(set(ids)) == 3

@@ -163,3 +163,11 @@ def test_retry_selection_matches_rules(spark, data_root):
     got = {(r.request_id, r.form_id, r.previous_status, r.previous_attempts, r.kept_error_code)
            for r in plans.retry_request_apply(spark, d).collect()}
     assert got == want
+
+
+def test_a_failure_without_a_code_is_retried_after_a_delay(spark):
+    at = dt.datetime(2026, 3, 1)
+    rows = [(1, "f", at, "CLAIM", None, None), (2, "f", at + dt.timedelta(seconds=5), "FAILURE", None, at)]
+    attempts = spark.createDataFrame(rows, "attempt_id long, form_id string, ts timestamp, kind string, error_code string, claimed_at timestamp")
+    last = lc.replay(attempts).filter("attempt_id = 2").first()
+    assert last.next_due_after >= at + dt.timedelta(seconds=6)
