@@ -22,6 +22,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task
 MOST_WORDS = 1_000_000     # words a worker remembers, about 30 bytes each
 LONGEST_WORD = 80          # longer ones are not remembered
 TEXT_BYTES = 8 * 1024 * 1024  # of texts cut into words at once
+ENCODED_AT_ONCE = 10_000      # new words in one call of the tokenizer
 JOINED_AT_ONCE = 1_000_000    # ids put in place at once
 
 # Two characters of Unicode white space in a row: how they split depends on the whole run.
@@ -76,7 +77,8 @@ class WordEncoder:
         return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, SPACES), texts, cut), mark)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [e.ids for at in range(0, len(words), ENCODED_AT_ONCE)  # the library's results are large
+                for e in self.tokenizer.encode_batch_fast(words[at:at + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it each of the distinct ``words`` starts and how many ids it has."""
@@ -111,6 +113,7 @@ class WordEncoder:
                 some = at[cuts[a]:cuts[b]]
                 ids = _gather(pool, starts[some], sizes[some])
                 yield from np.split(ids, total[a + 1:b] - total[a])
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=4)

@@ -29,8 +29,8 @@ def test_every_segmentation_decodes_to_its_text():
 
 
 def test_dropout_varies_words_within_a_text_by_about_its_share():
-    ids = encode(["theater " * 2000], 0.1)[0]
-    whole, full = encode(["theater " * 2000], 0)[0], encode(["theater " * 2000], 1)[0]
+    text = "theater garden window morning another reading " * 300
+    ids, whole, full = (encode([text], dropout)[0] for dropout in (0.1, 0, 1))
     assert len(whole) < len(ids) < len(full)
     steps = encode([" ".join(words(random.Random(1), 5000).split())], 0.1)[0], encode([" ".join(words(random.Random(1), 5000).split())], 0)[0]
     assert 1.02 < len(steps[0]) / len(steps[1]) < 1.6
