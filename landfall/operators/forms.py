@@ -199,10 +199,14 @@ def process(df: DataFrame, latest: DataFrame, as_of: _dt.datetime,
     return out
 
 
-def target_rows(processed: DataFrame, key_col: str = "session_key", extra: tuple = ()) -> DataFrame:
-    """Target records of READY forms (plus any ``extra`` columns carried along)."""
+def target_rows(processed: DataFrame, key_col: str = "session_key", extra: tuple = (), form_id=None) -> DataFrame:
+    """Target records of READY forms (plus any ``extra`` columns carried along).
+
+    Held forms bring their own ``form_id``; a new form's follows from its key.
+    """
+    own = form_id_for(F.col(key_col)) if form_id is None else form_id
     return (keep_rows(processed, F.col("status") == READY)
-            .select("delivery_id", *extra, form_id_for(F.col(key_col)).alias("form_id"),
+            .select("delivery_id", *extra, own.alias("form_id"),
                     "session_id", "application_reference",
                     F.col("parts.first_name").alias("first_name"),
                     F.col("parts.last_name").alias("last_name"),

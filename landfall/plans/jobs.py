@@ -43,6 +43,7 @@ EVENT_ARRAY = ("array<struct<event_id:bigint,form_id:string,event_type:string,er
 # batch writes the same ids and no two events of a run collide.
 SLOT_RECEIVED, SLOT_DUPLICATE, SLOT_CONFLICT = 0, 1, 2
 SLOT_DRIFT, SLOT_FAILURE, SLOT_WARNING, SLOT_TRANSFORMED = 3, 4, 5, 10
+SLOT_RECLAIMED, SLOT_DEAD = 9, 14
 
 
 def _text(v) -> Column:
@@ -191,6 +192,14 @@ def _processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
         F.array(F.when(status == fo.READY, transformed))))
 
 
+PROCESSED_COLUMNS = [
+    "delivery_id", "received_at", "session_key", "form_id", "status", "error_code", "issues",
+    "unknown_fields", "warnings", "warning_count", "has_unknown_fields", "parts", "dob",
+    "session_id", "application_reference", "email", "gender", "date_of_birth", "phone_number",
+    "mobile_number", "address_line_1", "address_line_2", "address_line_3", "postcode", "country",
+    "longitude", "latitude"]
+
+
 def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame, root: str,
                    batch_id: int = 0, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Process new forms once and commit target, outbox and events together.
@@ -203,12 +212,7 @@ def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame
     batches.withdraw(spark, root, batch_id, "processed")
     latest = fo.latest_geocode_reply(replies)
     processed = fo.process(new_forms, latest, as_of)
-    keep = ["delivery_id", "received_at", "session_key", "form_id", "status", "error_code", "issues",
-            "unknown_fields", "warnings", "warning_count", "has_unknown_fields", "parts", "dob",
-            "session_id", "application_reference", "email", "gender", "date_of_birth", "phone_number",
-            "mobile_number", "address_line_1", "address_line_2", "address_line_3", "postcode", "country",
-            "longitude", "latitude"]
-    batches.write_batch(processed.select(*keep), root, "processed", batch_id)
+    batches.write_batch(processed.select(*PROCESSED_COLUMNS), root, "processed", batch_id)
     done = spark.read.parquet(batches.batch_path(root, "processed", batch_id))
 
     target = fo.target_rows(done, extra=("received_at",))
@@ -289,33 +293,86 @@ def _held_event_base(form_id: Column, batch_id: int, as_of: _dt.datetime) -> Col
     return F.pmod(F.xxhash64(F.lit("held-form"), form_id, F.lit(int(batch_id)), F.lit(as_of)), F.lit(1 << 58))
 
 
+def process_held(chosen: DataFrame, attempts: DataFrame, replies: DataFrame, root: str, step: str, batch_id: int,
+                 as_of: _dt.datetime, fallbacks: dict | None = None) -> DataFrame:
+    """Process held forms once from their stored bodies; the caller commits.
+
+    Writes the outcomes as ``step``, and one target row and one notification
+    per form that becomes READY as ``<step>_target`` and ``<step>_outbox``. A
+    form that the log shows as transformed already gets neither again.
+    """
+    inputs = chosen.select(
+        "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
+        _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
+        jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
+    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of, fallbacks=fallbacks)
+    batches.write_batch(processed.select(*PROCESSED_COLUMNS, "raw_payload"), root, step, batch_id)
+    done = chosen.sparkSession.read.parquet(batches.batch_path(root, step, batch_id))
+    transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
+    target = (fo.target_rows(done, extra=("received_at",), form_id=F.col("form_id"))
+              .join(transformed, "form_id", "left_anti"))
+    batches.write_batch(target.drop("received_at"), root, f"{step}_target", batch_id)
+    batches.write_batch(fo.outbox_rows(target), root, f"{step}_outbox", batch_id)
+    return done
+
+
+def attempt_entry(kind: str, error_code=None, claimed_at=None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), _text(error_code).alias("error_code"),
+                    F.lit(claimed_at).cast("timestamp").alias("claimed_at"))
+
+
+def outcome_entries(status: Column, error_code: Column, as_of: _dt.datetime) -> list[Column]:
+    """Log entries of a form claimed and processed at ``as_of``; none where it has no status."""
+    return [F.when(status.isNotNull(), attempt_entry("CLAIM")),
+            F.when(status == fo.READY, attempt_entry("SUCCESS", None, as_of))
+            .when(status.isNotNull(), attempt_entry("FAILURE", error_code, as_of))]
+
+
+def log_attempts(forms: DataFrame, entries: list[Column], attempts: DataFrame, root: str, table: str, batch_id: int,
+                 as_of: _dt.datetime) -> None:
+    """Write each form's entries (nulls left out) as attempt-log rows that follow all earlier ones."""
+    last = attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
+    rows = (forms.withColumn("_place", F.monotonically_increasing_id())
+            .select("form_id", "_place", F.posexplode(F.array_compact(F.array(*entries))).alias("_nth", "e")))
+    batches.write_batch(rows.select(
+        (F.lit(last + 1) + F.col("_place") * len(entries) + F.col("_nth")).alias("attempt_id"), "form_id",
+        F.lit(as_of).alias("ts"), "e.*"), root, table, batch_id)
+
+
+def worker_events(states: DataFrame, done: DataFrame, batch_id: int, as_of: _dt.datetime) -> DataFrame:
+    """Events of a worker pass: claims taken back, dead letters and what processing recorded."""
+    base, fid, code = _held_event_base(F.col("form_id"), batch_id, as_of), F.col("form_id"), F.col("error_code")
+    attempts = F.to_json(F.struct("attempts"))
+    stale = _event(base, SLOT_RECLAIMED, fid, "RECLAIMED_STALE", "WORKER_CRASHED",
+                   F.to_json(F.struct(F.col("stale_claim").alias("claimedAt"))), F.lit(as_of))
+    dead = _event(base, SLOT_DEAD, fid, "DEAD_LETTERED", code, attempts, F.lit(as_of))
+    return (_events_of(states, F.array(F.when(F.col("reclaimed"), stale),
+                                       F.when(F.col("status") == "DEAD_LETTER", dead)))
+            .unionByName(_processing_events(done, F.lit(as_of))))
+
+
 def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replies: DataFrame, root: str,
                batch_id: int = 0, as_of: _dt.datetime = AS_OF, fallbacks: dict | None = None) -> DataFrame:
     """Re-check parked forms with a revised contract and process those that now pass.
 
-    The held bodies are only read, never rewritten. Writes the report and the
-    RETRY_REQUESTED and outcome events, then commits.
+    The held bodies are only read, never rewritten. Writes the outcomes, the
+    target rows and notifications of forms that now pass, the attempt-log rows
+    and the RETRY_REQUESTED and outcome events, then commits.
     """
     from landfall.functions.contract import RENAMED_FIELDS
     configure(spark)
-    parked = parked_forms(held, attempts)
-    inputs = parked.select(
-        "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
-        _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
-        jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
-    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of,
-                           fallbacks=RENAMED_FIELDS if fallbacks is None else fallbacks)
-    keep = ["delivery_id", "form_id", "received_at", "raw_payload", "status", "error_code", "issues",
-            "unknown_fields", "warnings", "date_of_birth"]
-    batches.write_batch(processed.select(*keep), root, "replay", batch_id)
-    done = spark.read.parquet(batches.batch_path(root, "replay", batch_id))
+    done = process_held(parked_forms(held, attempts), attempts, replies, root, "replay", batch_id, as_of,
+                        RENAMED_FIELDS if fallbacks is None else fallbacks)
+    log_attempts(done, [attempt_entry("RETRY"), *outcome_entries(F.col("status"), F.col("error_code"), as_of)],
+                 attempts, root, "replay_attempts", batch_id, as_of)
     retry = _events_of(done, F.array(_event(F.col("delivery_id"), 15, F.col("form_id"), "RETRY_REQUESTED",
                                             "SCHEMA_VALIDATION_FAILED",
                                             F.to_json(F.struct(F.lit("FAILED_VALIDATION").alias("previousStatus"))),
                                             F.lit(as_of))))
     events = retry.unionByName(_processing_events(done, F.lit(as_of)))
     batches.write_batch(events, root, "replay_events", batch_id)
-    batches.commit(spark, root, batch_id, ["replay", "replay_events"])
+    batches.commit(spark, root, batch_id, ["replay", "replay_target", "replay_outbox", "replay_attempts",
+                                           "replay_events"])
     unchanged = held.select("form_id", F.col("raw_payload").alias("_stored"))
     return (done.join(unchanged, "form_id")
             .select("form_id", F.col("status").alias("replay_status"), "error_code",
@@ -449,9 +506,10 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
     """Apply retry requests: record the before image, and process at once when asked.
 
     Selected forms are reset to PENDING with zero attempts (their error code
-    kept); one RETRY_REQUESTED event per (request, form) carries the before
-    image. Forms selected by a request with ``process_now`` are processed
-    again from their held body, and their outcome and events are written too.
+    kept) by a RETRY row in the attempt log; one RETRY_REQUESTED event per
+    (request, form) carries the before image. Forms selected by a request with
+    ``process_now`` and not READY since are processed again from their held
+    body; their log rows, events, target rows and notifications are written too.
     """
     from landfall.plans import lifecycle as lp
     configure(spark)
@@ -469,19 +527,19 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
     events = _events_of(chosen, F.array(_event(base, 11, F.col("form_id"), "RETRY_REQUESTED",
                                                F.col("kept_error_code"), before, F.col("requested_at"))))
     batches.write_batch(events, root, "retry_events", batch_id)
-    now = chosen.filter(F.col("process_now")).select("form_id").distinct()
-    inputs = (held.join(now, "form_id", "left_semi")
-              .select("form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
-                      _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
-                      jb.parse_exactly_one(F.col("raw_payload")).alias("parsed")))
-    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of)
-    keep = ["delivery_id", "form_id", "status", "error_code", "issues", "unknown_fields", "warnings",
-            "date_of_birth"]
-    batches.write_batch(processed.select(*keep), root, "retry_processed", batch_id)
-    done = spark.read.parquet(batches.batch_path(root, "retry_processed", batch_id))
+    transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
+    now = chosen.filter(F.col("process_now")).select("form_id").join(transformed, "form_id", "left_anti")
+    done = process_held(held.join(now, "form_id", "left_semi"), attempts, replies, root, "retry_processed", batch_id,
+                        as_of)
+    # A form may be in several requests: it is reset by each and then processed once.
+    log_attempts(chosen, [attempt_entry("RETRY")], attempts, root, "retry_resets", batch_id, as_of)
+    resets = spark.read.parquet(batches.batch_path(root, "retry_resets", batch_id))
+    log_attempts(done, outcome_entries(F.col("status"), F.col("error_code"), as_of),
+                 attempts.select("attempt_id").union(resets.select("attempt_id")), root, "retry_attempts", batch_id, as_of)
     batches.write_batch(_processing_events(done, F.lit(as_of)), root, "retry_processing_events", batch_id)
     batches.commit(spark, root, batch_id, ["retry_selection", "retry_events", "retry_processed",
-                                           "retry_processing_events"])
+                                           "retry_processed_target", "retry_processed_outbox", "retry_resets",
+                                           "retry_attempts", "retry_processing_events"])
     return spark.read.parquet(batches.batch_path(root, "retry_selection", batch_id))
 
 
