@@ -2,8 +2,9 @@
 
 A line is boilerplate when many different documents of one host carry it. The
 count is of documents, not of occurrences, and copies do not make a line
-boilerplate: in copies a line stands between the same neighbours, while
-boilerplate stands between different ones. Boilerplate lines are taken out, and
+boilerplate: adjacent shared lines are one run, such as a menu, and in copies a
+run stands between the same lines, while boilerplate stands between different
+ones. Boilerplate lines are taken out, and
 a document with little else left is rejected.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landfall.llm.staging import staged
 
@@ -19,7 +21,7 @@ LOOSE = rf"[{SPACE}0-9]{{2,}}|[\x09-\x0D0-9]"  # all but single spaces: lines co
 FEWEST_WORDS = 50
 MOST_REPEATED = 50      # percent of the words in repeated windows
 MOST_DOCUMENTS = 20     # of one host that may share a line
-FEWEST_NEIGHBOURS = 0.5  # different surroundings per document that make a shared line boilerplate
+FEWEST_NEIGHBOURS = 0.5  # different surroundings of its run, per document, that make a shared line boilerplate
 LONGEST_LINE = 300      # characters of a boilerplate line; longer ones are passages of a text
 LEAST_LEFT = 0.2        # of a document's characters outside boilerplate lines
 WINDOW = 3
@@ -30,6 +32,11 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
 
 
+def _row(id_col: str, text_col: str, host_col: str) -> Column:
+    """What a row's boilerplate lines follow from. Equal for rows that repeat an id and its text, and never null."""
+    return F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(F.coalesce(F.col(host_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))).alias("content"))
+
+
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` of every row.
 
@@ -56,27 +63,51 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return ordered.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("windows")
 
 
-def boilerplate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``doc_id`` of every document with too little text outside its host's boilerplate lines."""
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
-                        _lines(F.coalesce(F.col(text_col), F.lit(""))).alias("lines"))
-    # Lines compare without regard to case, white space and digits.
-    hashed = lines.select("doc_id", "host", F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.lower(F.trim(F.regexp_replace(line, LOOSE, " ")))).alias("line"),
-        F.length(line).alias("chars"))).alias("lines"))
+def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows that hold boilerplate lines, as ``row, places, depleted``.
+
+    ``row`` is the row's id and content, ``places`` are those of the boilerplate
+    lines among all lines of the text, from 0 and in order, and ``depleted``
+    tells that too little text is outside them.
+    """
+    texts = docs.select(_row(id_col, text_col, host_col).alias("row"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
+                        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n").alias("lines"))
+    worded = F.filter(F.transform("lines", lambda line, at: F.struct(line.alias("text"), at.alias("at"))),
+                      lambda x: x["text"].rlike(f"[^{SPACE}]"))
+    # Lines compare within a host, without regard to case, white space and digits.
+    hashed = F.transform(worded, lambda x: F.struct(
+        F.xxhash64("host", F.lower(F.trim(F.regexp_replace(x["text"], LOOSE, " ")))).alias("line"),
+        x["at"].alias("at"), F.length(x["text"]).alias("chars")))
+    stored = staged(texts.select(F.monotonically_increasing_id().alias("doc"), "row", hashed.alias("lines")), "lines")
+
+    shared = staged(stored.select(F.explode(F.array_distinct("lines.line")).alias("line"))
+                    .groupBy("line").count().where(F.col("count") > MOST_DOCUMENTS).select("line"), "shared-lines")
     nothing = F.array(F.lit(0).cast("long"))
-    placed = hashed.select("doc_id", "host", F.explode(F.arrays_zip(
+    total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda n, chars: n + chars)
+    placed = stored.select("doc", "row", total.alias("total"), F.posexplode(F.arrays_zip(
         F.col("lines").alias("own"), F.concat(nothing, F.col("lines.line")).alias("before"),
-        F.concat(F.slice("lines.line", 2, F.greatest(F.size("lines") - 1, F.lit(0))), nothing).alias("after"))).alias("x")).where("x.own is not null")
-    stored = staged(placed.select("doc_id", "host", "x.own.line", "x.own.chars", F.xxhash64("x.before", "x.after").alias("between"))
-                    .groupBy("host", "line", "doc_id").agg(F.sum("chars").alias("chars"), F.min("between").alias("between")), "lines")
-    shared = (stored.where(F.col("chars") <= LONGEST_LINE).groupBy("host", "line", "between").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("neighbours"))
-              .where((F.col("documents") > MOST_DOCUMENTS) & (F.col("neighbours") > FEWEST_NEIGHBOURS * F.col("documents")))
-              .select("host", "line", F.lit(True).alias("boilerplate")))
-    left = F.sum(F.when(F.col("boilerplate"), 0).otherwise(F.col("chars")))
-    return (stored.join(shared, ["host", "line"], "left").groupBy("doc_id")
-            .agg(left.alias("left"), F.sum("chars").alias("all")).where(F.col("left") < LEAST_LEFT * F.col("all")).select("doc_id"))
+        F.concat(F.slice("lines.line", 2, F.greatest(F.size("lines") - 1, F.lit(0))), nothing).alias("after"))).alias("k", "x")).where("x.own is not null")
+    found = placed.select("doc", "row", "total", "k", "x.own.*", "x.before", "x.after").join(shared, "line")
+    # Shared lines in a row are one run, and what stands around the run stands around each of them.
+    run = Window.partitionBy("doc", "run")
+    runs = (found.withColumn("run", F.col("k") - F.row_number().over(Window.partitionBy("doc").orderBy("k")))
+            .withColumn("around", F.xxhash64(F.min_by("before", "k").over(run), F.max_by("after", "k").over(run))))
+    stored_runs = staged(runs.select("doc", "row", "total", "line", "at", "chars", "around"), "runs")
+
+    boilerplate = (stored_runs.groupBy("line", "doc").agg(F.min("around").alias("around"), F.sum("chars").alias("chars"))
+                   .where(F.col("chars") <= LONGEST_LINE)
+                   .groupBy("line", "around").agg(F.count(F.lit(1)).alias("n"))
+                   .groupBy("line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("neighbours"))
+                   .where((F.col("documents") > MOST_DOCUMENTS) & (F.col("neighbours") > FEWEST_NEIGHBOURS * F.col("documents"))).select("line"))
+    taken = (stored_runs.join(boilerplate, "line").groupBy("doc", "row", "total")
+             .agg(F.sort_array(F.collect_list("at")).alias("places"), F.sum("chars").alias("chars")))
+    return (taken.withColumn("depleted", F.col("total") - F.col("chars") < LEAST_LEFT * F.col("total"))
+            .groupBy("row").agg(F.first("places").alias("places"), F.first("depleted").alias("depleted")))
+
+
+def boilerplate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """``doc_id`` of every document with too little text outside its host's boilerplate lines."""
+    return boilerplate_lines(docs, id_col, text_col, host_col).where("depleted").select("row.doc_id").distinct()
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

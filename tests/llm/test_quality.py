@@ -43,6 +43,16 @@ def test_only_documents_made_of_boilerplate_are_rejected(spark):
     assert {r.doc_id for r in boilerplate_documents(docs).collect()} == set(range(100, 112))
 
 
+def test_a_menu_in_fixed_order_is_boilerplate(spark):
+    rng = random.Random(4)
+    menu = "\n".join(f"{word} of this site" for word in "home news sport culture travel money weather contact help imprint".split())
+    articles = [f"{menu}\n{words(rng, 90)}\n{words(rng, 90)}" for _ in range(30)]
+    bare = [f"{menu}\n{words(rng, 5)}" for _ in range(5)]
+    copies = ["\n".join(f"sentence {word} of a text with copies" for word in "one two three four five".split())] * 40
+    docs = documents(spark, articles + bare + copies).drop("source").selectExpr("*", "'one' as source")
+    assert {r.doc_id for r in boilerplate_documents(docs).collect()} == set(range(30, 35))
+
+
 def test_a_few_documents_may_share_a_line(spark, monkeypatch):
     texts = [f"{a} start\nshared line of the host\n{a} end" for a in "bcdefghi"] + ["shared line of the host"]
     docs = documents(spark, texts).drop("source").selectExpr("*", "cast(null as string) as source")
