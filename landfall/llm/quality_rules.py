@@ -22,7 +22,6 @@ FEWEST_WORDS = 50
 MOST_REPEATED = 50      # percent of the words in repeated windows
 MOST_DOCUMENTS = 20     # of one host that may share a line
 FEWEST_NEIGHBOURS = 0.5  # different surroundings of its run, per document, that make a shared line boilerplate
-LONGEST_LINE = 300      # characters of a boilerplate line; longer ones are passages of a text
 LEAST_LEFT = 0.2        # of a document's characters outside boilerplate lines
 WINDOW = 3
 
@@ -94,8 +93,7 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .withColumn("around", F.xxhash64(F.min_by("before", "k").over(run), F.max_by("after", "k").over(run))))
     stored_runs = staged(runs.select("doc", "row", "total", "line", "at", "chars", "around"), "runs")
 
-    boilerplate = (stored_runs.groupBy("line", "doc").agg(F.min("around").alias("around"), F.sum("chars").alias("chars"))
-                   .where(F.col("chars") <= LONGEST_LINE)
+    boilerplate = (stored_runs.groupBy("line", "doc").agg(F.min("around").alias("around"))
                    .groupBy("line", "around").agg(F.count(F.lit(1)).alias("n"))
                    .groupBy("line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("neighbours"))
                    .where((F.col("documents") > MOST_DOCUMENTS) & (F.col("neighbours") > FEWEST_NEIGHBOURS * F.col("documents"))).select("line"))

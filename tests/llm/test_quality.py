@@ -53,6 +53,17 @@ def test_a_menu_in_fixed_order_is_boilerplate(spark):
     assert {r.doc_id for r in boilerplate_documents(docs).collect()} == set(range(30, 35))
 
 
+def test_long_and_repeated_lines_are_boilerplate_too(spark):
+    rng = random.Random(5)
+    notice = "this site keeps cookies for the purposes that follow " * 12
+    divider = "back to the top of this page of our site"
+    articles = [f"{words(rng, 300)}\n{notice}\n{words(rng, 300)}" for _ in range(25)]
+    repeats = ["\n".join(f"{words(rng, 30)}\n{divider}" for _ in range(9)) for _ in range(25)]
+    bare = [f"{words(rng, 5)}\n{notice}", f"{words(rng, 5)}\n" + f"{divider}\n" * 9]
+    docs = documents(spark, articles + repeats + bare).drop("source").selectExpr("*", "'one' as source")
+    assert {r.doc_id for r in boilerplate_documents(docs).collect()} == {50, 51}
+
+
 def test_a_few_documents_may_share_a_line(spark, monkeypatch):
     texts = [f"{a} start\nshared line of the host\n{a} end" for a in "bcdefghi"] + ["shared line of the host"]
     docs = documents(spark, texts).drop("source").selectExpr("*", "cast(null as string) as source")
