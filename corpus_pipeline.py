@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from landfall.llm.exact_dedup import exact_duplicates
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality_model import fit_quality
-from landfall.llm.quality_rules import quality_rules
+from landfall.llm.quality_rules import clean_documents
 from landfall.llm.queries import GOOD_SCORE, HELD_OUT
 from landfall.llm.simhash import simhash_groups
 from landfall.llm.staging import staged
@@ -32,8 +32,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    return _without(docs, quality_rules(docs).where("not kept"))
+    """Keep the documents that pass the quality rules, without their boilerplate lines."""
+    return clean_documents(docs)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -42,13 +42,17 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_repeat_words`` counts the words that lie in a three-word window found
     more than once in the text.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = texts.select("doc_id", "text", F.regexp_extract_all("text", F.lit(f"([^{SPACE}]+)"), F.lit(1)).alias("words"),
+    return _measured(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))).drop("text")
+
+
+def _measured(texts: DataFrame, *carried: str) -> DataFrame:
+    """The measures of ``texts(doc_id, text)``, with the text and the columns ``carried``."""
+    words = texts.select("doc_id", "text", *carried, F.regexp_extract_all("text", F.lit(f"([^{SPACE}]+)"), F.lit(1)).alias("words"),
                          _lines(F.col("text")).alias("lines"))
     n = F.size("words")
     ahead = [F.slice("words", 1 + k, F.greatest(n - WINDOW + 1, F.lit(0))) for k in range(WINDOW)]
     windows = words.select(
-        "doc_id", n.cast("long").alias("n_words"),
+        "doc_id", "text", *carried, n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -108,17 +112,37 @@ def boilerplate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return boilerplate_lines(docs, id_col, text_col, host_col).where("depleted").select("row.doc_id").distinct()
 
 
+def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """The measures and verdict of every row, its ``clean_text``, and its columns other than the text as ``others``."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), _row(id_col, text_col, host_col).alias("row"),
+                        F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("others"))
+    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    # Only texts that may be kept travel to their boilerplate lines.
+    measured = _measured(texts, "row", "others").withColumn("base_failed", failed).withColumn("text", F.when(~F.col("base_failed"), F.col("text")))
+    found = staged(boilerplate_lines(docs, id_col, text_col, host_col), "boilerplate")
+    judged = (measured.join(found, "row", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
+              .withColumn("lines", F.when(F.col("kept") & F.col("places").isNotNull(), F.split("text", "\n"))))
+    # What stays are the stretches between boilerplate lines.
+    stretches = F.arrays_zip(F.concat(F.array(F.lit(-1)), "places").alias("after"), F.concat("places", F.array(F.size("lines"))).alias("before"))
+    rest = F.flatten(F.transform(stretches, lambda x: F.slice("lines", x["after"] + 2, x["before"] - x["after"] - 1)))
+    return (judged.withColumn("clean_text", F.when(F.col("lines").isNotNull(), F.array_join(rest, "\n")).when(F.col("kept"), F.col("text")))
+            .drop("row", "text", "lines", "places", "depleted"))
+
+
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The measures of every row and its verdict: ``base_failed`` and ``kept``.
+    """The measures of every row, its verdict as ``base_failed`` and ``kept``, and its ``clean_text``.
 
     The base rules reject texts of fewer than 50 words and texts more than half
     of whose words lie in repeated three-word windows; ``kept`` also needs enough
-    text outside boilerplate lines. Null and empty texts have no words and fail.
-    Rows without a host count as one host. An id stands for one document: rows
-    that repeat it are measured each, and share the verdict on boilerplate. Rows
-    without an id are judged by the base rules only. Other columns are not read.
+    text outside boilerplate lines. ``clean_text`` is the text of a kept row
+    without its boilerplate lines, and null for others. Null and empty texts have
+    no words and fail. Rows without a host count as one host. Every row is a
+    document with a verdict of its own, also if its id is null or repeated.
     """
-    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    depleted = boilerplate_documents(docs, id_col, text_col, host_col).withColumn("depleted", F.lit(True))
-    return (text_measures(docs, id_col, text_col).withColumn("base_failed", failed).join(depleted, "doc_id", "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull()).drop("depleted"))
+    return _judged(docs, id_col, text_col, host_col).drop("others")
+
+
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows that the quality rules keep, with all their columns, their texts without boilerplate lines."""
+    kept = _judged(docs, id_col, text_col, host_col).where("kept")
+    return kept.select(*(F.col("clean_text").alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns))

@@ -8,7 +8,7 @@ import pytest
 
 from landfall.llm import quality_rules as rules
 from landfall.llm.quality_model import QualityModel, fit_quality
-from landfall.llm.quality_rules import boilerplate_documents, quality_rules
+from landfall.llm.quality_rules import boilerplate_documents, clean_documents, quality_rules
 from tests.llm.corpus import ODD_TEXTS, documents, nothing, words
 
 
@@ -64,6 +64,19 @@ def test_long_and_repeated_lines_are_boilerplate_too(spark):
     assert {r.doc_id for r in boilerplate_documents(docs).collect()} == {50, 51}
 
 
+def test_kept_texts_lose_their_boilerplate_lines_only(spark):
+    rng = random.Random(6)
+    own = [(words(rng, 60), words(rng, 60) + "\n\n  " + words(rng, 9)) for _ in range(25)]
+    texts = [f"Home\nNews  {k}\n\n{a}\nRead on\n{b}\nImprint" for k, (a, b) in enumerate(own)]
+    plain = words(rng, 70) + "\n\n" + words(rng, 70) + "\n"
+    docs = documents(spark, [*texts, plain, "Home\nNews\n" + words(rng, 3), None]).drop("source").selectExpr("*", "'one' as source")
+    want = {k: f"\n{a}\n{b}" for k, (a, b) in enumerate(own)} | {25: plain}
+    assert {r.doc_id: r.clean_text for r in quality_rules(docs).collect()} == want | {26: None, 27: None}
+    # Rows without an id are judged by their own text.
+    clean = clean_documents(docs.selectExpr("cast(null as long) as doc_id", *docs.columns[1:]))
+    assert clean.columns == docs.columns and {r.hash: r.text for r in clean.collect()} == want
+
+
 def test_a_few_documents_may_share_a_line(spark, monkeypatch):
     texts = [f"{a} start\nshared line of the host\n{a} end" for a in "bcdefghi"] + ["shared line of the host"]
     docs = documents(spark, texts).drop("source").selectExpr("*", "cast(null as string) as source")
