@@ -25,6 +25,7 @@ NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\
 NAME_PARTS = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]*", re.I)
 UNSHOWN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select"}
 RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}  # no tags inside
+PAIRED = {"svg", "select", "template", "object"}  # hide what is inside, if they are closed
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -36,6 +37,18 @@ HOLDS = {"ul", "ol", "dl", "table", "article", "aside", "body", "div", "section"
 STEPS, RATE, DECAY = 400, 0.05, 0.1
 
 
+def element_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each closed element of a kind ends, by the end of its opening tag."""
+    ends, open_ = {}, []
+    for match in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:"[^"]*"|'[^']*'|[^"'>])*)>""", html, re.I):
+        if match[1]:
+            if open_:
+                ends[open_.pop()] = match.end()
+        elif tag != "svg" or not match[2].endswith("/"):
+            open_.append(match.end())
+    return ends
+
+
 class Page:
     """The blocks of a page, parents first, and its runs of text as ``(block, text, characters in links)``."""
 
@@ -44,6 +57,7 @@ class Page:
         self.runs: list[tuple[int, str, int]] = []
         open_: list[tuple[str, int]] = [("html", 0)]  # element and its block
         text: list[str] = []
+        ends: dict[str, dict[int, int]] = {}
         linked = links = at = 0
         html = html or ""
 
@@ -85,7 +99,11 @@ class Page:
                 if at_ := next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == tag), 0):
                     close(at_)
             elif tag in UNSHOWN:
-                if tag in RAW or tag in ("svg", "select", "template", "object"):
+                if tag in PAIRED:
+                    if tag not in ends:
+                        ends[tag] = element_ends(html, tag)
+                    at = ends[tag].get(at, at)
+                elif tag in RAW:
                     end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                     at = end.end() if end else len(html)
             elif tag in INLINE:
