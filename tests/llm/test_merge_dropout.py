@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
@@ -36,6 +37,20 @@ def test_dropout_varies_words_within_a_text_by_about_its_share():
     assert 1.02 < len(steps[0]) / len(steps[1]) < 1.6
 
 
+def test_occurrences_of_a_word_vary_as_those_of_the_library():
+    encoder, library, n = MergeDropoutEncoder(FILE, 0.1, 1), SentencePieceProcessor(model_file=FILE), 20_000
+    for word in ("other", "window", "information"):
+        seen, ids = Counter(), []
+        for i in [*next(encoder.encode(pa.array([" ".join([word] * n)]))).tolist(), None]:
+            if ids and (i is None or encoder.bytes[i].startswith(b" ")):
+                seen[tuple(ids)] += 1
+                ids = []
+            ids.append(i)
+        want = Counter(tuple(library.encode(word, enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(n))
+        assert seen.total() == n and len(seen) > 3
+        assert all(abs(seen[x] - want[x]) < 0.02 * n for x in seen | want)
+
+
 def test_tables_round_trip(spark):
     encoded = encode_with_dropout(documents(spark, TEXTS), FILE)
     assert {r.doc_id: r.text for r in decode_ids(encoded, FILE).collect()} == {k: t or "" for k, t in enumerate(TEXTS)}
