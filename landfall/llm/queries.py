@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.chat import conversation_digests, format_turns
 from landfall.llm.exact_dedup import exact_duplicates
+from landfall.llm.filter_audit import audit_filters
 from landfall.llm.html_text import fit_main_text
 from landfall.llm.merge_dropout import encode_with_dropout
 from landfall.llm.packing import pack_documents
@@ -15,6 +16,8 @@ from landfall.llm.quality_rules import quality_rules
 from landfall.llm.simhash import simhash_groups
 from landfall.llm.token_store import read_token_files, write_token_files
 from landfall.llm.tokens import tokenizer_path
+from landfall.llm.top_products import top_products
+from landfall.llm.vector_codes import coded_vectors
 from landfall.sources.tables import read_table
 
 GOOD_SCORE = 0.3
@@ -69,3 +72,18 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropout_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SentencePiece ids with merge-dropout, and whether they decode to its text."""
     return encode_with_dropout(read_table(spark, source_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they could run."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, and how much the code loses."""
+    return coded_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten embeddings most like each hundredth one."""
+    return top_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
