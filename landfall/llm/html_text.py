@@ -10,6 +10,7 @@ block's exact marginal. All weights are learned from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from landfall.llm.labelled_pages import labelled_pages
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?][^>]*>", re.S)
+NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+QUOTED = re.compile(r"""(?:[^"'>]|"[^"]*"|'[^']*')*+>""")  # up to the end of a tag; a quoted value may hold ">"
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 NAME_PARTS = re.compile(r"[a-z]+|(?<=[a-z])[A-Z][a-z]*", re.I)
 UNSHOWN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select"}
@@ -34,18 +36,51 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4",
             "h5", "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
 HOLDS = {"ul", "ol", "dl", "table", "article", "aside", "body", "div", "section", "nav", "footer", "header", "main", "form", "blockquote"}
+DEEPEST = 512  # blocks inside each other; deeper ones count as children of the last
 STEPS, RATE, DECAY = 400, 0.05, 0.1
 
 
-def element_ends(html: str, tag: str) -> dict[int, int]:
-    """Where each closed element of a kind ends, by the end of its opening tag."""
-    ends, open_ = {}, []
-    for match in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:"[^"]*"|'[^']*'|[^"'>])*)>""", html, re.I):
-        if match[1]:
-            if open_:
-                ends[open_.pop()] = match.end()
-        elif tag != "svg" or not match[2].endswith("/"):
-            open_.append(match.end())
+def find_tags(html: str) -> list[tuple[int, int, str, str, str]]:
+    """``start, end, slash, name, attributes`` of every tag, comments and the like with an empty name.
+
+    An element without tags inside ends with its closing tag, or with the page.
+    The page is read once: where a quoted value never ends, quotes no longer
+    count from there on, and behind the last ">" there are no tags.
+    """
+    found, at, last, quotes = [], 0, html.rfind(">"), True
+    ends: dict[str, re.Pattern] = {}
+    while (start := html.find("<", at)) >= 0:
+        at = start + 1
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            found.append((start, at, "", "", ""))
+        elif start > last:
+            break
+        elif html[at:at + 1] in ("!", "?"):
+            at = html.index(">", at) + 1
+            found.append((start, at, "", "", ""))
+        elif name := NAME.match(html, start):
+            whole = QUOTED.match(html, name.end()) if quotes else None
+            quotes = whole is not None
+            at = whole.end() if whole else html.index(">", name.end()) + 1
+            tag, inside = name[2].lower(), html[name.end():at - 1]
+            if tag in RAW and not name[1]:
+                end = ends.setdefault(tag, re.compile(rf"</{tag}\s*+>", re.I)).search(html, at)
+                at = end.end() if end else len(html)
+            found.append((start, at, name[1], tag, inside))
+    return found
+
+
+def hidden_ends(tags: list[tuple[int, int, str, str, str]]) -> dict[int, int]:
+    """Where each closed element that hides what is inside ends, by its start."""
+    ends, open_ = {}, defaultdict(list)
+    for start, end, slash, tag, inside in tags:
+        if tag in PAIRED:
+            if not slash and not (tag == "svg" and inside.endswith("/")):
+                open_[tag].append(start)
+            elif slash and open_[tag]:
+                ends[open_[tag].pop()] = end
     return ends
 
 
@@ -55,11 +90,13 @@ class Page:
     def __init__(self, html: str | None):
         self.parents, self.tags, self.names = [-1], ["html"], [[]]
         self.runs: list[tuple[int, str, int]] = []
+        html = html or ""
+        depths = [0]
         open_: list[tuple[str, int]] = [("html", 0)]  # element and its block
+        places: dict[str, list[int]] = defaultdict(list)  # of each open element, outermost first
+        holders: list[int] = []
         text: list[str] = []
-        ends: dict[str, dict[int, int]] = {}
-        linked = links = at = 0
-        html = html or ""
+        linked = at = 0
 
         def end_run() -> None:
             nonlocal linked
@@ -68,55 +105,60 @@ class Page:
             text.clear()
             linked = 0
 
+        def enter(tag: str, block: int) -> None:
+            places[tag].append(len(open_))
+            if tag in HOLDS:
+                holders.append(len(open_))
+            open_.append((tag, block))
+
         def close(to: int) -> None:
-            nonlocal links
             while len(open_) > to:
-                if open_[-1][0] not in INLINE:
+                tag = open_[-1][0]
+                if tag not in INLINE:
                     end_run()
-                links -= open_.pop()[0] == "a"
-
-        def end_open(tags: set[str]) -> None:
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k][0] in tags:
-                    close(k)
-                elif open_[k][0] in HOLDS:
-                    return
-
-        while match := TOKEN.search(html, at):
-            if match.start() > at:
-                part = unescape(html[at:match.start()])
-                text.append(part)
-                linked += len(part) if links else 0
-            at = match.end()
-            tag = (match[2] or "").lower()
-            if not tag:
+                open_.pop()
+                places[tag].pop()
+                if tag in HOLDS:
+                    holders.pop()
+
+        def add_text(part: str) -> None:
+            nonlocal linked
+            text.append(part)
+            linked += len(part) if places["a"] else 0
+
+        tags = find_tags(html)
+        ends = hidden_ends(tags)
+        for start, end, slash, tag, inside in tags:
+            if start < at:  # inside a hidden element
                 continue
+            if start > at:
+                add_text(unescape(html[at:start]))
+            at = end
             if tag == "br" or (tag in VOID and tag not in ("img", "wbr")):
                 text.append(" ")
-            elif tag in VOID:
+            elif not tag or tag in VOID:
                 continue
-            elif match[1]:
-                if at_ := next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == tag), 0):
-                    close(at_)
+            elif slash:
+                if places[tag]:
+                    close(places[tag][-1])
             elif tag in UNSHOWN:
-                if tag in PAIRED:
-                    if tag not in ends:
-                        ends[tag] = element_ends(html, tag)
-                    at = ends[tag].get(at, at)
-                elif tag in RAW:
-                    end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                    at = end.end() if end else len(html)
+                at = ends.get(start, at)
             elif tag in INLINE:
-                open_.append((tag, open_[-1][1]))
-                links += tag == "a"
+                enter(tag, open_[-1][1])
             elif tag not in ("html", "body"):
-                end_open(ENDS.get(tag, {"p"} if tag in CLOSES_P else set()))
+                ended = max((places[t][-1] for t in ENDS.get(tag, {"p"} if tag in CLOSES_P else ()) if places[t]), default=0)
+                if ended > (holders[-1] if holders else 0):
+                    close(ended)
                 end_run()
-                self.parents.append(open_[-1][1])
+                parent = open_[-1][1]
+                if depths[parent] == DEEPEST:
+                    parent = self.parents[parent]
+                self.parents.append(parent)
+                depths.append(depths[parent] + 1)
                 self.tags.append(tag)
-                self.names.append([n.lower() for value in NAMES.findall(match[3]) for n in NAME_PARTS.findall(value)])
-                open_.append((tag, len(self.parents) - 1))
-        text.append(unescape(html[at:]))
+                self.names.append([n.lower() for value in NAMES.findall(inside) for n in NAME_PARTS.findall(value)])
+                enter(tag, len(self.parents) - 1)
+        add_text(unescape(html[at:]))
         close(1)
         end_run()
 

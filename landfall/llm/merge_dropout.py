@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.staging import ship_package
-from landfall.llm.tokens import WordEncoder
+from landfall.llm.tokens import WordEncoder, free_mark
 
 MOST_GAPS = 10  # skips of a word that are written out, in 6 bits each
 HANDED_ON = 1_000_000
@@ -70,7 +70,7 @@ class MergeDropoutEncoder(WordEncoder):
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         """Cut before each run of spaces, and put behind each word a space and which of its merges are skipped."""
-        mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        mark = free_mark(texts)
         whole = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         cut = pc.replace_substring_regex(whole, "([^ ]) ", rf"\1{mark} ")
         if self.word_end:

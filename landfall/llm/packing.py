@@ -28,18 +28,19 @@ HANDED_ON = 1_000_000      # ids handed back to Spark at once
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", plain: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids, cut only where longer than ``size``.
 
     Every document ends with ``end_id``; a null text counts as empty and so is
     that id alone. ``ids`` are little-endian unsigned 32-bit integers, ``start``
-    counts the document's ids before the piece.
+    counts the document's ids before the piece. With ``plain``, control strings
+    in a text are ordinary text.
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file, plain)
         for batch in batches:
             rows, held = [], 0
             for at, ids in enumerate(encoder.encode(batch["text"])):

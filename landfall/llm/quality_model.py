@@ -23,6 +23,7 @@ from landfall.llm.staging import ship_package
 from landfall.llm.tokens import runs_of
 
 MOST_LABELLED = 3_000   # labelled texts that the model is fitted on
+TRAINING_BYTES = 64 * 1024 * 1024  # of their texts, in all
 MOST_CLASSES = 20_000   # words and shapes with vectors of their own
 SIZE, ONES, AROUND = 128, 8, 2
 HIDDEN, STEPS, RATE, DECAY = 32, 400, 0.01, 1e-4
@@ -37,7 +38,7 @@ def _shapes(words: pa.Array) -> pa.Array:
     """Each run of capitals, other letters or digits as one character; a space tells shapes from words."""
     for kind, name in SHAPES:
         words = pc.replace_substring_regex(words, kind, name)
-    return pc.binary_join_element_wise(" ", pc.utf8_slice_codeunits(words, 0, 8), "")
+    return pc.binary_join_element_wise(" ", words, "")
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -65,7 +66,7 @@ class QualityModel:
         frequent = names.take(pa.array(order[used[order] >= 20]))
         shapes = pc.unique(_shapes(names))
         self.classes = pa.concat_arrays([pa.array([OTHER, REPEATED]), frequent, shapes[:MOST_CLASSES // 2]])
-        ids = self._classify(words)
+        ids = self._classify(words, counts)
         index = np.zeros((len(self.classes), SIZE), np.float32)
         for row in index:  # sparse: a few ones and minus ones
             row[rng.choice(SIZE, ONES, replace=False)] = rng.choice([-1, 1], ONES)
@@ -80,13 +81,15 @@ class QualityModel:
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-6)
         self._train(self._pool(ids, counts, self.vectors), np.array(labels, np.float64), rng)
 
-    def _classify(self, words: pa.DictionaryArray) -> np.ndarray:
-        """The class of each word: its own, that of its shape, or the one of words that repeat."""
+    def _classify(self, words: pa.DictionaryArray, counts: np.ndarray) -> np.ndarray:
+        """The class of each word: its own, that of its shape, or the one of words that repeat the one before in their text."""
         own = pc.index_in(words.dictionary, value_set=self.classes)
         kind = pc.coalesce(own, pc.index_in(_shapes(words.dictionary), value_set=self.classes), pa.scalar(0, pa.int32()))
         at = words.indices.to_numpy()
         ids = kind.to_numpy(zero_copy_only=False)[at]
-        ids[1:][at[1:] == at[:-1]] = 1
+        repeats = np.append(False, at[1:] == at[:-1])[:len(at)]
+        repeats[(np.cumsum(counts) - counts)[counts > 0]] = False
+        ids[repeats] = 1
         return ids
 
     @staticmethod
@@ -128,7 +131,7 @@ class QualityModel:
         sizes = pc.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False).astype(np.int64)
         for begin, end in runs_of(sizes, TEXT_BYTES):
             words, counts = _words(texts.slice(begin, end - begin))
-            pooled = self._pool(self._classify(words), counts, self.vectors)
+            pooled = self._pool(self._classify(words, counts), counts, self.vectors)
             found.append(1 / (1 + np.exp(-(np.tanh(pooled + self.bias) @ self.out + self.last))))
         return np.concatenate(found)
 
@@ -142,14 +145,27 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", most_labelled: int = MOST_LABELLED) -> QualityModel:
-    """Fit on the texts of at most ``most_labelled`` rows of ``labels``, chosen by a hash of their ids.
+                label_col: str = "quality", most_labelled: int = MOST_LABELLED, training_bytes: int = TRAINING_BYTES) -> QualityModel:
+    """Fit on at most ``most_labelled`` labelled documents of at most ``training_bytes`` in all.
 
-    Labels that are null or belong to no document are left out.
+    They are taken in the order of a hash of their ids, and a text that would go
+    beyond the bytes is passed over. Labels that are null or belong to no
+    document are left out. An id counts once: with its largest label, and with
+    the last of its texts in their order.
     """
     ship_package(docs.sparkSession)
-    chosen = (labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-              .orderBy(F.xxhash64("id"), "label").limit(most_labelled))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").toPandas().sort_values(["id", "label"])  # at most `most_labelled` ids
-    return QualityModel(rows["text"].tolist(), rows["label"].tolist())
+    spark = docs.sparkSession
+    chosen = (labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+              .orderBy(F.xxhash64("id"), "id").limit(most_labelled))
+    chosen = spark.createDataFrame(chosen.collect(), chosen.schema)  # at most `most_labelled` rows
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sizes = (texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
+             .orderBy(F.xxhash64("id"), "id").collect())
+    left, taken = training_bytes, []
+    for row in sizes:
+        if row["size"] <= left:
+            left -= row["size"]
+            taken.append((row["id"],))
+    taken = chosen.join(spark.createDataFrame(taken, chosen.select("id").schema), "id")
+    rows = texts.join(F.broadcast(taken), "id").groupBy("id", "label").agg(F.max("text").alias("text")).orderBy("id").collect()
+    return QualityModel([r["text"] for r in rows], [r["label"] for r in rows])

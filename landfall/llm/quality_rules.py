@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.llm.staging import staged
+from landfall.operators.rows import keep_rows
 
 SPACE = r"\x20\x09-\x0D"
 LOOSE = rf"[{SPACE}0-9]{{2,}}|[\x09-\x0D0-9]"  # all but single spaces: lines compare with one space instead
@@ -120,7 +121,8 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
     # Only texts that may be kept travel to their boilerplate lines.
     measured = _measured(texts, "row", "others").withColumn("base_failed", failed).withColumn("text", F.when(~F.col("base_failed"), F.col("text")))
     found = staged(boilerplate_lines(docs, id_col, text_col, host_col), "boilerplate")
-    judged = (measured.join(found, "row", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
+    # What was found grows with the documents, so it is shuffled to the texts at every size and never broadcast.
+    judged = (measured.join(found.hint("merge"), "row", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False)))
               .withColumn("lines", F.when(F.col("kept") & F.col("places").isNotNull(), F.split("text", "\n"))))
     # What stays are the stretches between boilerplate lines.
     stretches = F.arrays_zip(F.concat(F.array(F.lit(-1)), "places").alias("after"), F.concat("places", F.array(F.size("lines"))).alias("before"))
@@ -144,5 +146,5 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows that the quality rules keep, with all their columns, their texts without boilerplate lines."""
-    kept = _judged(docs, id_col, text_col, host_col).where("kept")
+    kept = keep_rows(_judged(docs, id_col, text_col, host_col), F.col("kept"))
     return kept.select(*(F.col("clean_text").alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns))

@@ -180,3 +180,15 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return (made.join(found, "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def distinct_documents(docs: DataFrame, text_col: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row of every group of near-duplicates, with all its columns.
+
+    Every row counts by itself, also if it repeats another or has no id. Which
+    row of a group stays follows from their order in the table.
+    """
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = simhash_groups(rows.select("row", F.col("document")[text_col].alias("text")), "row", "text", shingle, radius)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(others, "row", "left_anti").select("document.*")

@@ -156,7 +156,7 @@ class Shard:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None, end_id: int = 0,
-                      id_col: str = "doc_id", text_col: str = "text") -> tuple[str, DataFrame]:
+                      id_col: str = "doc_id", text_col: str = "text", plain: bool = False) -> tuple[str, DataFrame]:
     """Encode whole texts and write them in ascending order of their ids.
 
     Returns the folder and its list of shards: ``file, first_key, last_key,
@@ -165,13 +165,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     counts as empty. Rows without an id come first and can be read by place
     only. Rows that repeat an id are all stored, next to each other; a look-up
     gives the first. No rows give no shards. ``folder`` must be open to all
-    executors; by default it is a new one under the checkpoint folder.
+    executors; by default it is a new one under the checkpoint folder. With
+    ``plain``, control strings in a text are ordinary text.
     """
     ship_package(docs.sparkSession)
     folder = folder or run_folder(docs.sparkSession, "token-files")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file, plain)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         shard, last, shards = None, None, []
         for batch in batches:

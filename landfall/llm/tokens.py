@@ -9,9 +9,10 @@ the ids of the words it has met, and only new ones go through the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +47,32 @@ def _gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return pool[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
+def free_mark(texts: pa.Array) -> str:
+    """Two private-use characters that stand next to each other in no text.
+
+    They differ, so a cut made with them is found again whatever stands around it.
+    """
+    return next(a + b for a, b in permutations(map(chr, range(0xE000, 0xF8FF)), 2) if not pc.any(pc.match_substring(texts, a + b)).as_py())
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file and remembers the words it has met.
 
-    Control strings in a text are ordinary text. ``keeps_spaces`` tells whether
-    the tokenizer counts a space to the word behind it (byte-level) or drops
-    white space altogether.
+    With ``plain``, the tokenizer's control strings in a text are ordinary
+    text; else they get the ids that control the model. ``keeps_spaces`` tells
+    whether the tokenizer counts a space to the word behind it (byte-level) or
+    drops white space altogether.
     """
 
-    def __init__(self, tokenizer_file: str):
+    control: str | None = None  # pattern of control strings, which are never cut
+
+    def __init__(self, tokenizer_file: str, plain: bool = True):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        if not plain:
+            self.control = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or None
         self.keeps_spaces = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)
         self._forget()
 
@@ -70,8 +84,8 @@ class WordEncoder:
         if not self.keeps_spaces:
             texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
             return pc.split_pattern(texts, " ")
-        # Cut before each space and around each line end, at a character that no text has.
-        mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        # Cut before each space and around each line end.
+        mark = free_mark(texts)
         cut = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", f"{mark}\n{mark}")
         cut = pc.replace_substring_regex(cut, WORD_END, rf"\1{mark}\2")
         return pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, SPACES), texts, cut), mark)
@@ -103,7 +117,13 @@ class WordEncoder:
         """The ids of each text, in order; null texts count as empty."""
         texts = texts.fill_null("")
         for begin, end in runs_of(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64), TEXT_BYTES):
-            split = self._split(texts.slice(begin, end - begin))
+            block = texts.slice(begin, end - begin)
+            whole = {}
+            if self.control:
+                holds = pc.match_substring_regex(block, self.control)
+                whole = {k: block[k].as_py() for k in np.flatnonzero(holds.to_numpy(zero_copy_only=False)).tolist()}
+                block = pc.if_else(holds, "", block)
+            split = self._split(block)
             words = split.flatten().dictionary_encode()
             pool, starts, sizes = self._look_up(words.dictionary)
             at = words.indices.to_numpy()
@@ -112,14 +132,15 @@ class WordEncoder:
             for a, b in runs_of(np.diff(total), JOINED_AT_ONCE):
                 some = at[cuts[a]:cuts[b]]
                 ids = _gather(pool, starts[some], sizes[some])
-                yield from np.split(ids, total[a + 1:b] - total[a])
+                for k, own in enumerate(np.split(ids, total[a + 1:b] - total[a]), a):
+                    yield np.array(self.tokenizer.encode(whole[k], add_special_tokens=False).ids, np.int32) if k in whole else own
         pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, plain: bool = True) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, plain)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

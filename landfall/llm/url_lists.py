@@ -42,24 +42,26 @@ def active_intervals(entries: DataFrame) -> DataFrame:
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
                    time_col: str = "fetched_at") -> DataFrame:
-    """``capture_id, refused, lists, pattern`` for every capture.
+    """``capture_id, refused, lists, pattern`` for every row of ``captures``.
 
     ``lists`` names the lists that refuse it, in order, and ``pattern`` the
     longest pattern that does. A capture without a host or time is not refused.
-    An id stands for one capture: rows that repeat it share the verdict of all.
-    Rows without an id give one row together. Other columns are not read.
+    Every row is judged by its own URL and time, also if its id is null or
+    repeated. Other columns are not read.
     """
     active = active_intervals(entries)
     deepest = active.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
-    seen = captures.select(F.col(id_col).alias("capture_id"), F.col(time_col).alias("at"), _host(F.col(url_col)).alias("host"), _steps(F.col(url_col)).alias("steps"))
+    seen = captures.select(F.col(id_col).alias("capture_id"), F.col(time_col).alias("at"), F.coalesce(_host(F.col(url_col)), F.lit("")).alias("host"),
+                           F.coalesce(_steps(F.col(url_col)), F.array()).alias("steps"))
     # Whatever could match: the host's parent domains, and the host with each beginning of its path.
     labels = F.split("host", r"\.")
     domains = F.transform(labels, lambda _, k: F.array_join(F.slice(labels, k + 1, F.size(labels)), "."))
     steps = F.slice("steps", 1, deepest)
     pages = F.transform(steps, lambda _, k: F.concat_ws("/", F.array("host"), F.slice(steps, F.lit(1), k + 1)))
-    asked = seen.where("at is not null and host != ''").select("capture_id", "at", F.explode(F.array_distinct(F.concat(domains, pages))).alias("pattern"))
-    hits = (asked.join(active, "pattern").where("since <= at and (until is null or at < until)").groupBy("capture_id")
+    asked = (seen.where("at is not null and host != ''")
+             .select("at", "host", F.col("steps"), F.explode(F.array_distinct(F.concat(domains, pages))).alias("pattern")))
+    # The verdict follows from URL and time, so equal captures are judged once and each row then finds its own.
+    hits = (asked.join(active, "pattern").where("since <= at and (until is null or at < until)").groupBy("at", "host", "steps")
             .agg(F.array_sort(F.collect_set("list")).alias("lists"), F.max(F.struct(F.length("pattern"), "pattern")).alias("longest")))
-    ids = seen.select("capture_id").distinct()
-    return (ids.alias("c").join(hits.alias("h"), F.expr("c.capture_id <=> h.capture_id"), "left")
-            .select("c.capture_id", F.col("lists").isNotNull().alias("refused"), F.coalesce("lists", F.array().cast("array<string>")).alias("lists"), "longest.pattern"))
+    return (seen.join(hits, ["at", "host", "steps"], "left")
+            .select("capture_id", F.col("lists").isNotNull().alias("refused"), F.coalesce("lists", F.array().cast("array<string>")).alias("lists"), "longest.pattern"))

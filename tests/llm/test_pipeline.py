@@ -32,3 +32,13 @@ def test_no_documents(spark, tmp_path):
     nothing(spark).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_without_or_with_the_same_id_are_documents_of_their_own(spark, tmp_path):
+    rng = random.Random(2)
+    one, other = words(rng, 80), words(rng, 90)
+    rows = [(i, one) for i in (None, None, 7, 7, 8)] + [(7, other), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "x", 1) for i, t in rows], nothing(spark).schema).repartition(3)
+    for stage in (corpus_pipeline.one_of_equal_texts, corpus_pipeline.one_of_near_duplicates):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and sorted(str(r.text) for r in kept.collect()) == sorted([one, other, "None"])

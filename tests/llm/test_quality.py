@@ -103,6 +103,23 @@ def test_scores_of_unseen_texts_are_right_and_calibrated(labelled):
     assert len(odd) == len(ODD_TEXTS) + 1 and ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_a_text_scores_the_same_alone_and_among_others(labelled):
+    model = QualityModel(*map(list, zip(*labelled[:400])))
+    texts = ["", "", "the", "the", "the the", None, "the", *ODD_TEXTS, "a1b2c3d4e5f6g7h8 x", "a1b2c3d4e5f6g7h9 x", *(t for t, _ in labelled[400:420])]
+    alone = [model.score(pa.array([t], pa.string()))[0] for t in texts]
+    assert np.allclose(model.score(pa.array(texts)), alone, atol=1e-6) and alone[2] == alone[3] == alone[6]
+
+
+def test_fit_takes_one_text_per_id_and_a_bounded_number_of_bytes(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("landfall.llm.quality_model.QualityModel", lambda texts, labels: seen.append((texts, labels)))
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "long " * 100), (3, None), (4, "unlabelled")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, 0), (3, None), (5, 1)], "doc_id long, quality int")
+    fit_quality(docs, labels)
+    fit_quality(docs, labels, training_bytes=10)
+    assert seen == [(["b", "long " * 100, ""], [1, 1, 0]), (["b", ""], [1, 0])]
+
+
 def test_fit_reads_labels_by_id_and_scores_as_a_column(spark, labelled):
     docs = documents(spark, [t for t, _ in labelled])
     labels = spark.createDataFrame([(k, y) for k, (_, y) in enumerate(labelled[:300])] + [(5, None), (99_999, 1)], "doc_id long, quality int")

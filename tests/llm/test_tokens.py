@@ -14,12 +14,13 @@ from landfall.llm.token_store import Shard, perfect_hash, read_token_files, writ
 from landfall.llm.tokens import WordEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, nothing, words
 
-TEXTS = [*ODD_TEXTS, *[words(random.Random(k), 30 * k) for k in range(40)], "long" * 500, words(random.Random(9), 9000)]
+PRIVATE = "".join(map(chr, range(0xE000, 0xF900)))  # made up: every character that could mark a cut
+TEXTS = [*ODD_TEXTS, "a <|endoftext|> b<|startoftext|>c", f"{PRIVATE} is a table \ue000 {PRIVATE[::-1]}", "one \ue001", *[words(random.Random(k), 30 * k) for k in range(40)], "long" * 500, words(random.Random(9), 9000)]
 
 
-def whole(name):
+def whole(name, plain=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in TEXTS]
 
 
@@ -29,13 +30,14 @@ def crc(ids):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("joined", [7, 1_000_000])
-def test_word_by_word_ids_equal_whole_text_ids(name, joined, monkeypatch):
+@pytest.mark.parametrize("plain", [True, False])
+def test_word_by_word_ids_equal_whole_text_ids(name, joined, plain, monkeypatch):
     monkeypatch.setattr(tokens, "MOST_WORDS", 50)
     monkeypatch.setattr(tokens, "JOINED_AT_ONCE", joined)
     monkeypatch.setattr(tokens, "TEXT_BYTES", 20 * joined)
-    encoder = WordEncoder(tokenizer_path(name))
+    encoder = WordEncoder(tokenizer_path(name), plain)
     for _ in range(2):
-        assert [[*ids.tolist(), 0] for ids in encoder.encode(pa.array(TEXTS))] == whole(name)
+        assert [[*ids.tolist(), 0] for ids in encoder.encode(pa.array(TEXTS))] == whole(name, plain)
     assert max(map(len, encoder.words.to_pylist())) <= tokens.LONGEST_WORD
     assert not list(encoder.encode(pa.array([], pa.string())))
 

@@ -23,9 +23,9 @@ def test_captures_meet_the_list_of_their_time(spark):
              ("http://ok.example/shop/older", 2, []), ("//ok.example//shop//old", 2, ["spam"]), (None, 2, []), ("", 2, []), ("http://bad.example", None, []),
              ("http://ok.example/" + "a/" * 5000, 2, [])]
     rows = [(k, url, None if day is None else DAY(day), "x", "y") for k, (url, day, _) in enumerate(cases)]
-    found = judge_captures(spark.createDataFrame(rows + rows[:3] + [(None, *rows[1][1:])], CAPTURES), entries).collect()
-    assert {r.capture_id: r.lists for r in found if r.capture_id is not None} == {k: lists for k, (_, _, lists) in enumerate(cases)}
-    assert len(found) == len(cases) + 1 and all(r.refused == bool(r.lists) for r in found)
+    found = judge_captures(spark.createDataFrame(rows, CAPTURES), entries).collect()
+    assert {r.capture_id: r.lists for r in found} == {k: lists for k, (_, _, lists) in enumerate(cases)}
+    assert len(found) == len(cases) and all(r.refused == bool(r.lists) for r in found)
     assert next(r.pattern for r in found if r.capture_id == 2) == "sub.bad.example"
 
 
@@ -34,3 +34,11 @@ def test_no_entries_and_no_captures(spark):
     one = spark.createDataFrame([(1, "http://a.example", DAY(1), "", "")], CAPTURES)
     assert [tuple(r) for r in judge_captures(one, none).collect()] == [(1, False, [], None)]
     assert judge_captures(one.where("false"), none).count() == 0
+
+
+def test_rows_without_or_with_the_same_id_are_judged_apart(spark):
+    entries = spark.createDataFrame([("ads", "bad.example", "add", DAY(3))], ENTRIES)
+    rows = [(i, url, DAY(day), "", "") for i in (None, 5) for url, day in (("http://bad.example", 1), ("http://bad.example", 4), ("http://ok.example", 4))]
+    found = judge_captures(spark.createDataFrame(rows + rows[:2], CAPTURES), entries).collect()
+    assert sorted((r.capture_id or 0, r.refused) for r in found) == [
+        (0, False), (0, False), (0, False), (0, True), (0, True), (5, False), (5, False), (5, True)]
