@@ -2,29 +2,24 @@
 
 Each stage takes ``(spark, docs, source_dir)`` and returns the documents it
 keeps with all their columns; the last one returns where every piece of every
-remaining document lies in the training sequences. Documents are told apart by
-``doc_id``; a null text counts as empty. No documents give no sequences.
+remaining document lies in the training sequences. Every row is a document of
+its own, also if its id is null or repeated; rows that are equal leave one. A
+null text counts as empty. No documents give no sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from landfall.llm.exact_dedup import exact_duplicates
+from landfall.llm import exact_dedup, simhash
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality_model import fit_quality
 from landfall.llm.quality_rules import clean_documents
 from landfall.llm.queries import GOOD_SCORE, HELD_OUT
-from landfall.llm.simhash import simhash_groups
 from landfall.llm.staging import staged
 from landfall.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents whose quality score is good enough."""
     model = fit_quality(docs, read_table(spark, source_dir, "labels").where(f"not ({HELD_OUT})"))
@@ -38,12 +33,12 @@ def within_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of every text."""
-    return _without(docs, exact_duplicates(docs, keep="largest").where("not kept"))
+    return exact_dedup.distinct_documents(docs, keep="largest")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates."""
-    return _without(docs, simhash_groups(docs).where("doc_id != component_id"))
+    return simhash.distinct_documents(docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
