@@ -36,6 +36,7 @@ HELD_SCHEMA = ("form_id string, session_id string, application_reference string,
                "received_at timestamp")
 EVENT_SCHEMA = ("event_id long, form_id string, event_type string, error_code string, detail string, "
                 "created_at timestamp")
+ATTEMPT_SCHEMA = "attempt_id long, form_id string, ts timestamp, kind string, error_code string, claimed_at timestamp"
 EVENT_ARRAY = ("array<struct<event_id:bigint,form_id:string,event_type:string,error_code:string,"
                "detail:string,created_at:timestamp>>")
 
@@ -76,7 +77,7 @@ def land_raw(deliveries: DataFrame, root: str, batch_id: int) -> DataFrame:
         "delivery_id", "received_at", "body", "landing_date")
 
 
-def _door_facts(landed: DataFrame) -> DataFrame:
+def door_facts(landed: DataFrame) -> DataFrame:
     """The single full parse: verdict, keys and hash of each delivery (narrow)."""
     door = op.door_check(landed)
     keyed = op.with_keys(door)
@@ -96,58 +97,29 @@ def held_as_of(spark: SparkSession, base_held: DataFrame, root: str, batch_id: i
                             "received_at").unionByName(added)
 
 
-HELD_KEYS_SCHEMA = "session_key string, held_form_id string, held_hash string"
+# What is known of a delivery once it has met its key.
+DECIDED = ["delivery_id", "received_at", "verdict", "session_key", "synthesised", "payload_hash", "application_reference",
+           "outcome", "first_delivery_id", "stored_hash", "held_form_id"]
 
 
-def held_keys_as_of(spark: SparkSession, base_keys: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Keys of the held forms: precomputed base keys plus keys of forms that
-    earlier committed batches added (narrow tables, no re-parsing)."""
-    added = (batches.read_committed(spark, root, "held_keys", HELD_KEYS_SCHEMA)
-             .filter(F.col("batch") < int(batch_id)).drop("batch"))
-    return base_keys.select("session_key", "held_form_id", "held_hash").unionByName(added)
-
-
-def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame, root: str,
-               batch_id: int = 0, order=op.ARRIVAL_ORDER, base_keys: DataFrame | None = None) -> DataFrame:
-    """Land, door-check, dedupe and classify one batch of deliveries.
+def record_intake(spark: SparkSession, decided: DataFrame, bodies: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write outcomes, new held forms and events of decided deliveries; the caller commits.
 
-    Writes landed, door, quarantine, outcomes, held and events, then commits.
-    Returns the batch's outcomes (delivery_id, outcome, synthesised,
-    session_key) read back from what was written.
+    ``decided`` has the columns ``DECIDED`` and is computed once; ``bodies``
+    (delivery_id, body) needs to cover the deliveries that create a form.
     """
-    configure(spark)
-    batches.withdraw(spark, root, batch_id, "landed")
-    landed = land_raw(deliveries, root, batch_id)
-    batches.write_batch(_door_facts(landed), root, "door", batch_id)
-    facts = spark.read.parquet(batches.batch_path(root, "door", batch_id))
-
-    quarantine = (facts.filter(F.col("verdict") != jb.ACCEPTED)
-                  .select("delivery_id", "received_at", "verdict", "body_bytes", "body"))
-    batches.write_batch(quarantine, root, "quarantine", batch_id)
-
-    if base_keys is None:
-        held_keys = op.held_keys(held_as_of(spark, base_held, root, batch_id))
-    else:
-        held_keys = held_keys_as_of(spark, base_keys, root, batch_id)
-    keyed = facts.filter(F.col("verdict") == jb.ACCEPTED)
-    classified = op.classify(keyed.select("delivery_id", "received_at", "session_key", "synthesised",
-                                          "payload_hash"), held_keys, order)
-    outcomes = op.intake_outcomes(facts, classified)
-    batches.write_batch(outcomes, root, "outcomes", batch_id)
-
-    decided = (classified.join(keyed.select("delivery_id", "application_reference"), "delivery_id")
-               .withColumn("form_id", F.coalesce(F.col("held_form_id"), fo.form_id_for(F.col("session_key")))))
-    decided_path = batches.batch_path(root, "_decided", batch_id)
-    decided.write.mode("overwrite").parquet(decided_path)
-    decided = spark.read.parquet(decided_path)
+    form_id = F.coalesce(F.col("held_form_id"), fo.form_id_for(F.col("session_key")))
+    batches.write_batch(decided.select(*DECIDED, form_id.alias("form_id")), root, "_decided", batch_id)
+    decided = spark.read.parquet(batches.batch_path(root, "_decided", batch_id))
+    accepted = F.col("verdict") == jb.ACCEPTED
+    batches.write_batch(decided.select(
+        "delivery_id", "outcome", F.when(accepted, F.col("synthesised")).alias("synthesised"),
+        F.when(accepted & ~F.col("synthesised"), F.col("session_key")).alias("session_key")), root, "outcomes", batch_id)
 
     created = decided.filter(F.col("outcome") == op.CREATED)
-    new_held = (created.join(landed.select("delivery_id", "body"), "delivery_id")
-                .select("form_id", F.col("session_key").alias("session_id"), "application_reference",
-                        F.col("body").alias("raw_payload"), "received_at"))
-    batches.write_batch(new_held, root, "held", batch_id)
-    batches.write_batch(created.select("session_key", F.col("form_id").alias("held_form_id"),
-                                       F.col("payload_hash").alias("held_hash")), root, "held_keys", batch_id)
+    batches.write_batch(created.join(bodies, "delivery_id").select(
+        "form_id", F.col("session_key").alias("session_id"), "application_reference",
+        F.col("body").alias("raw_payload"), "received_at"), root, "held", batch_id)
 
     did, o = F.col("delivery_id"), F.col("outcome")
     received = _event(did, SLOT_RECEIVED, F.col("form_id"), "RECEIVED", None,
@@ -157,16 +129,42 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
                        F.to_json(F.struct(did.alias("deliveryId"))), F.col("received_at"))
     conflict = _event(did, SLOT_CONFLICT, F.col("form_id"), "PAYLOAD_CONFLICT", "SESSION_ID_REUSED",
                       F.to_json(F.struct(did.alias("deliveryId"), F.col("payload_hash").alias("incomingHash"),
-                                         F.coalesce(F.col("held_hash"), F.col("first_hash")).alias("storedHash"))),
-                      F.col("received_at"))
+                                         F.col("stored_hash").alias("storedHash"))), F.col("received_at"))
     events = _events_of(decided, F.array(F.when(o == op.CREATED, received),
                                          F.when(o == op.DUPLICATE, duplicate),
                                          F.when(o == op.CONFLICT, conflict)))
-    batches.write_batch(events, root, "events", batch_id)
-    batches.commit(spark, root, batch_id, ["landed", "door", "quarantine", "outcomes", "held", "held_keys", "events"])
+    batches.write_batch(events, root, "events", batch_id, "landed")
     return spark.read.parquet(batches.batch_path(root, "outcomes", batch_id))
 
 
+def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame, root: str,
+               batch_id: int = 0, order=op.ARRIVAL_ORDER) -> DataFrame:
+    """Land, door-check, dedupe and classify one batch of deliveries.
+
+    Writes landed, door, quarantine, outcomes, held and events, then commits.
+    Returns the batch's outcomes (delivery_id, outcome, synthesised,
+    session_key) read back from what was written.
+    """
+    configure(spark)
+    batches.withdraw(spark, root, batch_id, "landed")
+    landed = land_raw(deliveries, root, batch_id)
+    batches.write_batch(door_facts(landed), root, "door", batch_id)
+    facts = spark.read.parquet(batches.batch_path(root, "door", batch_id))
+    rejected = facts.filter(F.col("verdict") != jb.ACCEPTED)
+    batches.write_batch(rejected.select("delivery_id", "received_at", "verdict", "body_bytes", "body"), root, "quarantine", batch_id)
+
+    narrow = facts.drop("body", "body_bytes", "received_kind")
+    held_keys = op.held_keys(held_as_of(spark, base_held, root, batch_id))
+    classified = (op.classify(narrow.filter(F.col("verdict") == jb.ACCEPTED), held_keys, order)
+                  .withColumn("stored_hash", F.coalesce("held_hash", "first_hash")).select(*DECIDED))
+    refused = (narrow.filter(F.col("verdict") != jb.ACCEPTED).withColumn("outcome", F.col("verdict"))
+               .withColumns({"first_delivery_id": F.lit(None).cast("long"), "stored_hash": F.lit(None).cast("string"),
+                             "held_form_id": F.lit(None).cast("string")}).select(*DECIDED))
+    outcomes = record_intake(spark, classified.unionByName(refused), landed.select("delivery_id", "body"), root, batch_id)
+    batches.commit(spark, root, batch_id, ["landed", "door", "quarantine", "outcomes", "held", "events"])
+    return outcomes
+
+
 def _processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
     did, fid = F.col("delivery_id"), F.col("form_id")
     status, code = F.col("status"), F.col("error_code")
@@ -201,12 +199,14 @@ PROCESSED_COLUMNS = [
 
 
 def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame, root: str,
-                   batch_id: int = 0, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Process new forms once and commit target, outbox and events together.
+                   batch_id: int = 0, as_of: _dt.datetime = AS_OF, attempts: DataFrame | None = None) -> DataFrame:
+    """Process new forms once and commit target, outbox, events and attempt-log rows together.
 
     ``new_forms``: delivery_id, received_at, session_key, form_id, parsed.
-    Processing is computed once and written (``processed``); target, outbox,
-    events and the outcome report are all read from that copy, so they agree.
+    Processing is computed once and written (``processed``); everything else is
+    read from that copy, so it agrees. The new log rows follow those of
+    ``attempts``, if given, and of earlier steps, so a worker pass finds the
+    forms processed.
     """
     configure(spark)
     batches.withdraw(spark, root, batch_id, "processed")
@@ -216,10 +216,13 @@ def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame
     done = spark.read.parquet(batches.batch_path(root, "processed", batch_id))
 
     target = fo.target_rows(done, extra=("received_at",))
-    batches.write_batch(target.drop("received_at"), root, "target", batch_id)
-    batches.write_batch(fo.outbox_rows(target), root, "outbox", batch_id)
-    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events_processing", batch_id)
-    batches.commit(spark, root, batch_id, ["processed", "target", "outbox", "events_processing"])
+    batches.write_batch(target.drop("received_at"), root, "target", batch_id, "processed")
+    batches.write_batch(fo.outbox_rows(target), root, "outbox", batch_id, "processed")
+    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events", batch_id, "processed")
+    earlier = spark.createDataFrame([], ATTEMPT_SCHEMA) if attempts is None else attempts
+    log_attempts(done, outcome_entries(F.col("status"), F.col("error_code"), as_of),
+                 batches.with_committed(earlier, root, "attempts"), root, "processed", batch_id, as_of)
+    batches.commit(spark, root, batch_id, ["processed", "target", "outbox", "events", "attempts"])
     return done.select("delivery_id", "status", "error_code", "warning_count", "has_unknown_fields")
 
 
@@ -234,10 +237,10 @@ def new_forms_of(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 
 def run_end_to_end(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame, replies: DataFrame,
-                   root: str, batch_id: int = 0, as_of: _dt.datetime = AS_OF) -> DataFrame:
+                   root: str, batch_id: int = 0, as_of: _dt.datetime = AS_OF, attempts: DataFrame | None = None) -> DataFrame:
     """Intake then processing of one batch; rerunning it adds no target rows."""
     outcomes = run_intake(spark, deliveries, base_held, root, batch_id)
-    processed = run_processing(spark, new_forms_of(spark, root, batch_id), replies, root, batch_id, as_of)
+    processed = run_processing(spark, new_forms_of(spark, root, batch_id), replies, root, batch_id, as_of, attempts)
     return (outcomes.join(processed, "delivery_id", "left")
             .select("delivery_id", "outcome", "status", "error_code"))
 
@@ -298,8 +301,8 @@ def process_held(chosen: DataFrame, attempts: DataFrame, replies: DataFrame, roo
     """Process held forms once from their stored bodies; the caller commits.
 
     Writes the outcomes as ``step``, and one target row and one notification
-    per form that becomes READY as ``<step>_target`` and ``<step>_outbox``. A
-    form that the log shows as transformed already gets neither again.
+    per form that becomes READY. A form that the log shows as transformed
+    already gets neither again.
     """
     inputs = chosen.select(
         "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
@@ -311,8 +314,8 @@ def process_held(chosen: DataFrame, attempts: DataFrame, replies: DataFrame, roo
     transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
     target = (fo.target_rows(done, extra=("received_at",), form_id=F.col("form_id"))
               .join(transformed, "form_id", "left_anti"))
-    batches.write_batch(target.drop("received_at"), root, f"{step}_target", batch_id)
-    batches.write_batch(fo.outbox_rows(target), root, f"{step}_outbox", batch_id)
+    batches.write_batch(target.drop("received_at"), root, "target", batch_id, step)
+    batches.write_batch(fo.outbox_rows(target), root, "outbox", batch_id, step)
     return done
 
 
@@ -328,15 +331,15 @@ def outcome_entries(status: Column, error_code: Column, as_of: _dt.datetime) ->
             .when(status.isNotNull(), attempt_entry("FAILURE", error_code, as_of))]
 
 
-def log_attempts(forms: DataFrame, entries: list[Column], attempts: DataFrame, root: str, table: str, batch_id: int,
+def log_attempts(forms: DataFrame, entries: list[Column], attempts: DataFrame, root: str, step: str, batch_id: int,
                  as_of: _dt.datetime) -> None:
-    """Write each form's entries (nulls left out) as attempt-log rows that follow all earlier ones."""
+    """Write each form's entries (nulls left out) as attempt-log rows that follow all in ``attempts``."""
     last = attempts.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
     rows = (forms.withColumn("_place", F.monotonically_increasing_id())
             .select("form_id", "_place", F.posexplode(F.array_compact(F.array(*entries))).alias("_nth", "e")))
     batches.write_batch(rows.select(
         (F.lit(last + 1) + F.col("_place") * len(entries) + F.col("_nth")).alias("attempt_id"), "form_id",
-        F.lit(as_of).alias("ts"), "e.*"), root, table, batch_id)
+        F.lit(as_of).alias("ts"), "e.*"), root, "attempts", batch_id, step)
 
 
 def worker_events(states: DataFrame, done: DataFrame, batch_id: int, as_of: _dt.datetime) -> DataFrame:
@@ -361,18 +364,18 @@ def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replie
     """
     from landfall.functions.contract import RENAMED_FIELDS
     configure(spark)
+    batches.withdraw(spark, root, batch_id, "replay")
     done = process_held(parked_forms(held, attempts), attempts, replies, root, "replay", batch_id, as_of,
                         RENAMED_FIELDS if fallbacks is None else fallbacks)
     log_attempts(done, [attempt_entry("RETRY"), *outcome_entries(F.col("status"), F.col("error_code"), as_of)],
-                 attempts, root, "replay_attempts", batch_id, as_of)
+                 attempts, root, "replay", batch_id, as_of)
     retry = _events_of(done, F.array(_event(F.col("delivery_id"), 15, F.col("form_id"), "RETRY_REQUESTED",
                                             "SCHEMA_VALIDATION_FAILED",
                                             F.to_json(F.struct(F.lit("FAILED_VALIDATION").alias("previousStatus"))),
                                             F.lit(as_of))))
     events = retry.unionByName(_processing_events(done, F.lit(as_of)))
-    batches.write_batch(events, root, "replay_events", batch_id)
-    batches.commit(spark, root, batch_id, ["replay", "replay_target", "replay_outbox", "replay_attempts",
-                                           "replay_events"])
+    batches.write_batch(events, root, "events", batch_id, "replay")
+    batches.commit(spark, root, batch_id, ["replay", "target", "outbox", "attempts", "events"])
     unchanged = held.select("form_id", F.col("raw_payload").alias("_stored"))
     return (done.join(unchanged, "form_id")
             .select("form_id", F.col("status").alias("replay_status"), "error_code",
@@ -479,6 +482,7 @@ def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int =
     from landfall.plans import lifecycle as lp
     lp.check_handoff_limit(limit)
     configure(spark)
+    batches.withdraw(spark, root, batch_id, "handoff_log")
     logged = (batches.read_committed(spark, root, "handoff_log", HANDOFF_LOG_SCHEMA)
               .filter(F.col("batch") < int(batch_id)).select("form_id"))
     picked = lp.bot_handoff(spark, source_dir, limit, as_of, handoff_log=logged)
@@ -489,8 +493,8 @@ def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int =
     events = _events_of(written, F.array(_event(
         _held_event_base(F.col("form_id"), batch_id, as_of), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
         F.to_json(F.struct(F.col("consumer").alias("consumer"))), F.col("delivered_at"))))
-    batches.write_batch(events, root, "handoff_events", batch_id)
-    batches.commit(spark, root, batch_id, ["handoff_log", "handoff_events"])
+    batches.write_batch(events, root, "events", batch_id, "handoff_log")
+    batches.commit(spark, root, batch_id, ["handoff_log", "events"])
     return written.select("form_id", "created_at", F.col("rank").cast("int").alias("rank"))
 
 
@@ -513,6 +517,8 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
     """
     from landfall.plans import lifecycle as lp
     configure(spark)
+    for step in ("retry_selection", "retry_processed"):
+        batches.withdraw(spark, root, batch_id, step)
     selected = lp.retry_selection(held, attempts, requests.select(
         "request_id", "requested_at", "form_ids", "session_ids", "statuses")).select(
         "request_id", "form_id", F.col("status").alias("previous_status"),
@@ -526,20 +532,18 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
     base = F.pmod(F.xxhash64(F.lit("retry"), F.col("request_id"), F.col("form_id")), F.lit(1 << 58))
     events = _events_of(chosen, F.array(_event(base, 11, F.col("form_id"), "RETRY_REQUESTED",
                                                F.col("kept_error_code"), before, F.col("requested_at"))))
-    batches.write_batch(events, root, "retry_events", batch_id)
+    batches.write_batch(events, root, "events", batch_id, "retry_selection")
     transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
     now = chosen.filter(F.col("process_now")).select("form_id").join(transformed, "form_id", "left_anti")
+    # A form may be in several requests: it is reset by each and then processed once.
+    log_attempts(chosen, [attempt_entry("RETRY")], attempts, root, "retry_selection", batch_id, as_of)
+    batches.commit(spark, root, batch_id, ["retry_selection", "events", "attempts"])
     done = process_held(held.join(now, "form_id", "left_semi"), attempts, replies, root, "retry_processed", batch_id,
                         as_of)
-    # A form may be in several requests: it is reset by each and then processed once.
-    log_attempts(chosen, [attempt_entry("RETRY")], attempts, root, "retry_resets", batch_id, as_of)
-    resets = spark.read.parquet(batches.batch_path(root, "retry_resets", batch_id))
     log_attempts(done, outcome_entries(F.col("status"), F.col("error_code"), as_of),
-                 attempts.select("attempt_id").union(resets.select("attempt_id")), root, "retry_attempts", batch_id, as_of)
-    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "retry_processing_events", batch_id)
-    batches.commit(spark, root, batch_id, ["retry_selection", "retry_events", "retry_processed",
-                                           "retry_processed_target", "retry_processed_outbox", "retry_resets",
-                                           "retry_attempts", "retry_processing_events"])
+                 batches.with_committed(attempts, root, "attempts"), root, "retry_processed", batch_id, as_of)
+    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events", batch_id, "retry_processed")
+    batches.commit(spark, root, batch_id, ["retry_processed", "target", "outbox", "attempts", "events"])
     return spark.read.parquet(batches.batch_path(root, "retry_selection", batch_id))
 
 

@@ -36,7 +36,7 @@ def run_worker_pass(spark: SparkSession, held: DataFrame, attempts: DataFrame, r
     plan = spark.read.parquet(batches.batch_path(root, "worker_plan", batch_id))
 
     claimed = plan.filter(F.col("start") == lc.PENDING)
-    done = jobs.process_held(held.join(claimed, "form_id", "left_semi"), attempts, replies, root, "worker_processed",
+    done = jobs.process_held(held.join(claimed, "form_id", "left_semi"), attempts, replies, root, "worker_pass",
                              batch_id, as_of)
     outcome, code = F.col("outcome"), F.col("error_code")
     used = F.col("used") + F.coalesce(outcome != lc.READY, F.lit(False)).cast("int")
@@ -46,15 +46,14 @@ def run_worker_pass(spark: SparkSession, held: DataFrame, attempts: DataFrame, r
               .withColumn("status", F.when(outcome.isNull() | ((outcome == lc.PENDING)
                                                                & (F.col("attempts") >= fl.MAX_ATTEMPTS)), lc.DEAD_LETTER)
                           .otherwise(outcome)))
-    batches.write_batch(states, root, "worker_pass", batch_id)
-    states = spark.read.parquet(batches.batch_path(root, "worker_pass", batch_id))
+    batches.write_batch(states, root, "worker_states", batch_id)
+    states = spark.read.parquet(batches.batch_path(root, "worker_states", batch_id))
 
     reclaim = F.when(F.col("reclaimed"), jobs.attempt_entry(lc.RECLAIM, fl.WORKER_CRASHED, F.col("stale_claim")))
     jobs.log_attempts(states, [reclaim, *jobs.outcome_entries(outcome, code, as_of)], attempts, root,
-                      "worker_attempts", batch_id, as_of)
-    batches.write_batch(jobs.worker_events(states, done, batch_id, as_of), root, "worker_events", batch_id)
-    batches.commit(spark, root, batch_id, ["worker_pass", "worker_processed", "worker_processed_target",
-                                           "worker_processed_outbox", "worker_attempts", "worker_events"])
+                      "worker_pass", batch_id, as_of)
+    batches.write_batch(jobs.worker_events(states, done, batch_id, as_of), root, "events", batch_id, "worker_pass")
+    batches.commit(spark, root, batch_id, ["worker_pass", "target", "outbox", "attempts", "events"])
     return states.select("form_id", "reclaimed", "status", "attempts", "error_code")
 
 

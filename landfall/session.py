@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 # The clock every report is evaluated at unless a caller passes its own.
 AS_OF = _dt.datetime(2026, 3, 29, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
-# Settings the parsing rules depend on. A JSON object that repeats a key keeps
+# Settings that results depend on. A JSON object that repeats a key keeps
 # its last value (as JavaScript does); without this flag Spark rejects it.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams keep keys forever: on disk, not in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Settings that make the plans behave at scale: adaptive execution re-plans
@@ -26,14 +29,11 @@ SCALE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Keys kept forever belong on disk, not in the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the parsing rules need. Idempotent."""
+    """Apply the settings that results depend on. Idempotent."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -1,7 +1,9 @@
 """Batch-committed tables: outputs written per batch, visible after a commit marker.
 
 Each output of a job is written to ``<root>/<table>/batch=<id>/`` with
-overwrite, so replaying a batch rewrites the same files. After all outputs of
+overwrite, so replaying a batch rewrites the same files. Tables in ``SHARED``
+belong to no single step: each step of a batch has its own folder there, so every
+job adds to one ``attempts``, ``events`` or ``target`` table. After all outputs of
 one step are written, a marker ``<root>/_commits/batch=<id>/step=<table>/``
 names them. Readers keep the batches whose marker names the table being read,
 so outputs of a step become visible together or not at all. A step that runs
@@ -17,19 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 COMMITS = "_commits"
+SHARED = frozenset({"attempts", "events", "target", "outbox", "sends"})
 
 
-def batch_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{table}/batch={int(batch_id)}"
+def batch_path(root: str, table: str, batch_id: int, step: str | None = None) -> str:
+    if (table in SHARED) != (step is not None):
+        raise ValueError(f"a step is named for shared tables only, not for {table!r}" if step else f"{table!r} is shared: name the step")
+    path = f"{root.rstrip('/')}/{table}/batch={int(batch_id)}"
+    return f"{path}/step={step}" if step else path
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int,
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, step: str | None = None,
                 partition_by: list[str] | None = None) -> None:
-    """Write (or rewrite) one batch of a table."""
+    """Write (or rewrite) one batch of a table; of a shared one, what ``step`` adds to it."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(batch_path(root, table, batch_id))
+    w.parquet(batch_path(root, table, batch_id, step))
 
 
 MARKER_SCHEMA = "outputs string, committed_at timestamp, batch long, step string"
@@ -58,15 +64,15 @@ def commit(spark: SparkSession, root: str, batch_id: int, outputs: list[str]) ->
 
 def withdraw(spark: SparkSession, root: str, batch_id: int, output: str) -> None:
     """Before a step writes again: hide what it committed earlier, if anything."""
-    if committed_batches(spark, root, output).filter(F.col("batch") == int(batch_id)).limit(1).count():
+    if committed_batches(spark, root, output).filter((F.col("batch") == int(batch_id)) & (F.col("step") == output)).limit(1).count():
         _mark(spark, root, batch_id, output, [])
 
 
 def committed_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """``batch`` of every committed batch of a table."""
+    """``batch`` and ``step`` of all that is committed of a table."""
     path = f"{root.rstrip('/')}/{COMMITS}"
     markers = _read_or(spark, lambda: spark.read.schema(MARKER_SCHEMA).json(path), MARKER_SCHEMA)
-    return markers.filter(F.array_contains(F.split("outputs", ","), table)).select("batch").distinct()
+    return markers.filter(F.array_contains(F.split("outputs", ","), table)).select("batch", "step").distinct()
 
 
 def read_committed(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame:
@@ -77,8 +83,16 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str | Non
     """
     path = f"{root.rstrip('/')}/{table}"
     reader = spark.read.option("basePath", path)
+    keys = ["batch", "step"] if table in SHARED else ["batch"]
     if schema is None:
         df = reader.parquet(path)
     else:
-        df = _read_or(spark, lambda: reader.schema(schema + ", batch long").parquet(path), schema + ", batch long")
-    return df.join(committed_batches(spark, root, table), "batch", "left_semi")
+        schema += ", batch long" + ", step string" * (table in SHARED)
+        df = _read_or(spark, lambda: reader.schema(schema).parquet(path), schema)
+    return df.join(committed_batches(spark, root, table), keys, "left_semi").drop("step")
+
+
+def with_committed(base: DataFrame, root: str, table: str) -> DataFrame:
+    """The rows of ``base`` and those that committed steps have added to a table with its columns."""
+    spark, schema = base.sparkSession, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.schema)
+    return base.unionByName(read_committed(spark, root, table, schema).select(*base.columns))

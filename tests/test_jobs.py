@@ -16,7 +16,7 @@ def test_handoff_log_makes_runs_disjoint(spark, small_dir):
     second = jobs.run_handoff(spark, small_dir, root, 1, limit=4).collect()
     assert [r.rank for r in first] == [1, 2, 3, 4]
     assert {r.form_id for r in first}.isdisjoint({r.form_id for r in second})
-    events = batches.read_committed(spark, root, "handoff_events")
+    events = batches.read_committed(spark, root, "events")
     assert events.filter(F.col("event_type") == "DELIVERED_TO_BOT").count() == len(first) + len(second)
 
 
@@ -26,7 +26,7 @@ def test_retry_job_selects_as_the_report(spark, small_dir):
                                   tables.retry_requests(spark, small_dir), tables.geocode_replies(spark, small_dir),
                                   root, 0)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lifecycle.retry_request_apply(spark, small_dir).collect()))
-    assert batches.read_committed(spark, root, "retry_events").count() == got.count()
+    assert batches.read_committed(spark, root, "events").filter("event_type = 'RETRY_REQUESTED'").count() == got.count()
 
 
 def test_end_to_end_rerun_adds_no_target_rows(spark, small_dir):

@@ -43,15 +43,15 @@ def test_pass_processes_due_and_stranded_forms(spark):
         "new": (False, "READY", 0, None), "bad": (False, "FAILED_VALIDATION", 1, "SCHEMA_VALIDATION_FAILED"),
         "waits": (False, "PENDING", 1, "GEOCODE_UNAVAILABLE"), "stranded": (True, "READY", 1, None),
         "crashed": (True, "DEAD_LETTER", 5, "WORKER_CRASHED"), "last": (False, "DEAD_LETTER", 5, "GEOCODE_UNAVAILABLE")}
-    assert sorted(r.form_id for r in batches.read_committed(spark, root, "worker_processed_target").collect()) == ["new", "stranded"]
-    assert batches.read_committed(spark, root, "worker_processed_outbox").count() == 2
-    events = batches.read_committed(spark, root, "worker_events")
+    assert sorted(r.form_id for r in batches.read_committed(spark, root, "target").collect()) == ["new", "stranded"]
+    assert batches.read_committed(spark, root, "outbox").count() == 2
+    events = batches.read_committed(spark, root, "events")
     assert events.select("event_id").distinct().count() == events.count()
     assert {(r.form_id, r.event_type) for r in events.filter(F.col("event_type").isin("RECLAIMED_STALE", "DEAD_LETTERED")).collect()} == {
         ("stranded", "RECLAIMED_STALE"), ("crashed", "RECLAIMED_STALE"), ("crashed", "DEAD_LETTERED"), ("last", "DEAD_LETTERED")}
 
     # The log now shows the same states, and a second pass finds nothing to do.
-    later = log.unionByName(batches.read_committed(spark, root, "worker_attempts").drop("batch"))
+    later = log.unionByName(batches.read_committed(spark, root, "attempts").drop("batch"))
     states = {r.form_id: (r.status, r.attempts, r.last_error_code) for r in lifecycle.fold(held, later, AS_OF).collect()}
     assert {f: states[f] for f in found} == {f: row[1:] for f, row in found.items()}
     assert worker.run_worker_pass(spark, held, later, replies, root, 1).count() == 0
@@ -67,7 +67,7 @@ def test_replay_makes_parked_forms_ready(spark, small_dir):
     held, log = tables.held_forms(spark, small_dir), tables.form_attempts(spark, small_dir)
     report = jobs.run_replay(spark, held, log, tables.geocode_replies(spark, small_dir), root)
     ready = {r.form_id for r in report.filter("replay_status = 'READY'").collect()}
-    assert ready == {r.form_id for r in batches.read_committed(spark, root, "replay_target").collect()}
-    assert batches.read_committed(spark, root, "replay_outbox").count() == len(ready)
-    later = log.unionByName(batches.read_committed(spark, root, "replay_attempts").drop("batch"))
+    assert ready == {r.form_id for r in batches.read_committed(spark, root, "target").collect()}
+    assert batches.read_committed(spark, root, "outbox").count() == len(ready)
+    later = log.unionByName(batches.read_committed(spark, root, "attempts").drop("batch"))
     assert ready <= {r.form_id for r in lifecycle.fold(held, later).filter("status = 'READY'").collect()}
