@@ -47,6 +47,17 @@ def validate_contract(df: DataFrame) -> DataFrame:
         .alias("failed_fields"))
 
 
+def checked_forms(df: DataFrame) -> DataFrame:
+    """The verdict on each body with its issues; ``valid`` (yes or no) names the output it belongs to."""
+    checked = with_issues(df).drop(*ct.contract_columns())
+    invalid = ~F.col("is_valid")
+    return checked.select(
+        "delivery_id", "is_valid", F.size("issues").cast("int").alias("issue_count"),
+        F.when(invalid, F.array_join(F.transform("issues", lambda i: i["field"]), "; ")).alias("failed_fields"),
+        F.when(invalid, fl.SCHEMA_VALIDATION_FAILED).alias("error_code"), F.when(invalid, F.col("issues")).alias("issues"),
+        F.when(invalid, "no").otherwise("yes").alias("valid"))
+
+
 def validation_issues(df: DataFrame) -> DataFrame:
     """One row per failing field. Only bodies with issues reach the explode, and
     they reach it as a plain column, so the checks are evaluated once."""

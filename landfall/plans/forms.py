@@ -25,11 +25,6 @@ def _projected(spark, source_dir) -> DataFrame:
     return fo.contract_projection(_accepted(spark, source_dir))
 
 
-def validate_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid flag, issue count and failing fields of each accepted body."""
-    return fo.validate_contract(_accepted(spark, source_dir))
-
-
 def validation_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per failing contract field per accepted body."""
     return fo.validation_issues(_accepted(spark, source_dir))

@@ -44,7 +44,7 @@ EVENT_ARRAY = ("array<struct<event_id:bigint,form_id:string,event_type:string,er
 # batch writes the same ids and no two events of a run collide.
 SLOT_RECEIVED, SLOT_DUPLICATE, SLOT_CONFLICT = 0, 1, 2
 SLOT_DRIFT, SLOT_FAILURE, SLOT_WARNING, SLOT_TRANSFORMED = 3, 4, 5, 10
-SLOT_RECLAIMED, SLOT_DEAD = 9, 14
+SLOT_RECLAIMED, SLOT_MAIL, SLOT_DEAD, SLOT_RETRY = 9, 13, 14, 15
 
 
 def _text(v) -> Column:
@@ -60,7 +60,7 @@ def _event(delivery_id: Column, slot: Column | int, form_id: Column, event_type,
                     created_at.alias("created_at"))
 
 
-def _events_of(df: DataFrame, events: Column) -> DataFrame:
+def events_of(df: DataFrame, events: Column) -> DataFrame:
     """Explode an array of event structs (nulls dropped) into event rows."""
     return (df.select(F.explode(F.array_compact(events)).alias("e"))
             .select("e.*"))
@@ -73,8 +73,7 @@ def land_raw(deliveries: DataFrame, root: str, batch_id: int) -> DataFrame:
                                utc_date(F.col("received_at")).alias("landing_date"))
     batches.write_batch(landed, root, "landed", batch_id, partition_by=["landing_date"])
     path = batches.batch_path(root, "landed", batch_id)
-    return spark.read.option("basePath", path).parquet(path).select(
-        "delivery_id", "received_at", "body", "landing_date")
+    return spark.read.schema(batches.schema_of(landed)).option("basePath", path).parquet(path)
 
 
 def door_facts(landed: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def record_intake(spark: SparkSession, decided: DataFrame, bodies: DataFrame, ro
     conflict = _event(did, SLOT_CONFLICT, F.col("form_id"), "PAYLOAD_CONFLICT", "SESSION_ID_REUSED",
                       F.to_json(F.struct(did.alias("deliveryId"), F.col("payload_hash").alias("incomingHash"),
                                          F.col("stored_hash").alias("storedHash"))), F.col("received_at"))
-    events = _events_of(decided, F.array(F.when(o == op.CREATED, received),
+    events = events_of(decided, F.array(F.when(o == op.CREATED, received),
                                          F.when(o == op.DUPLICATE, duplicate),
                                          F.when(o == op.CONFLICT, conflict)))
     batches.write_batch(events, root, "events", batch_id, "landed")
@@ -165,7 +164,7 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
     return outcomes
 
 
-def _processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
+def processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
     did, fid = F.col("delivery_id"), F.col("form_id")
     status, code = F.col("status"), F.col("error_code")
     drift = _event(did, SLOT_DRIFT, fid, "UNKNOWN_FIELDS", "SCHEMA_DRIFT",
@@ -184,7 +183,7 @@ def _processing_events(processed: DataFrame, created_at: Column) -> DataFrame:
         F.to_json(F.struct(w["field"].alias("field"))), created_at))
     transformed = _event(did, SLOT_TRANSFORMED, fid, "TRANSFORMED", None,
                          F.to_json(F.struct(fid.alias("formId"))), created_at)
-    return _events_of(processed, F.concat(
+    return events_of(processed, F.concat(
         F.array(F.when(F.size("unknown_fields") > 0, drift), F.when(status != fo.READY, failure)),
         F.when(status == fo.READY, warnings).otherwise(F.array().cast(EVENT_ARRAY)),
         F.array(F.when(status == fo.READY, transformed))))
@@ -218,7 +217,7 @@ def run_processing(spark: SparkSession, new_forms: DataFrame, replies: DataFrame
     target = fo.target_rows(done, extra=("received_at",))
     batches.write_batch(target.drop("received_at"), root, "target", batch_id, "processed")
     batches.write_batch(fo.outbox_rows(target), root, "outbox", batch_id, "processed")
-    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events", batch_id, "processed")
+    batches.write_batch(processing_events(done, F.lit(as_of)), root, "events", batch_id, "processed")
     earlier = spark.createDataFrame([], ATTEMPT_SCHEMA) if attempts is None else attempts
     log_attempts(done, outcome_entries(F.col("status"), F.col("error_code"), as_of),
                  batches.with_committed(earlier, root, "attempts"), root, "processed", batch_id, as_of)
@@ -342,16 +341,25 @@ def log_attempts(forms: DataFrame, entries: list[Column], attempts: DataFrame, r
         F.lit(as_of).alias("ts"), "e.*"), root, "attempts", batch_id, step)
 
 
-def worker_events(states: DataFrame, done: DataFrame, batch_id: int, as_of: _dt.datetime) -> DataFrame:
-    """Events of a worker pass: claims taken back, dead letters and what processing recorded."""
+def lease_events(states: DataFrame, batch_id: int, as_of: _dt.datetime) -> DataFrame:
+    """Events of claims taken back (``reclaimed``, ``stale_claim``) and of forms that are dead letters now."""
     base, fid, code = _held_event_base(F.col("form_id"), batch_id, as_of), F.col("form_id"), F.col("error_code")
-    attempts = F.to_json(F.struct("attempts"))
     stale = _event(base, SLOT_RECLAIMED, fid, "RECLAIMED_STALE", "WORKER_CRASHED",
                    F.to_json(F.struct(F.col("stale_claim").alias("claimedAt"))), F.lit(as_of))
-    dead = _event(base, SLOT_DEAD, fid, "DEAD_LETTERED", code, attempts, F.lit(as_of))
-    return (_events_of(states, F.array(F.when(F.col("reclaimed"), stale),
-                                       F.when(F.col("status") == "DEAD_LETTER", dead)))
-            .unionByName(_processing_events(done, F.lit(as_of))))
+    dead = _event(base, SLOT_DEAD, fid, "DEAD_LETTERED", code, F.to_json(F.struct("attempts")), F.lit(as_of))
+    return events_of(states, F.array(F.when(F.col("reclaimed"), stale), F.when(F.col("status") == "DEAD_LETTER", dead)))
+
+
+def worker_events(states: DataFrame, done: DataFrame, batch_id: int, as_of: _dt.datetime) -> DataFrame:
+    """Events of a worker pass: claims taken back, dead letters and what processing recorded."""
+    return lease_events(states, batch_id, as_of).unionByName(processing_events(done, F.lit(as_of)))
+
+
+def requeue_event(batch_id: int, as_of: _dt.datetime) -> Column:
+    """The event of a parked form (``previous_status``, ``previous_attempts``, ``previous_error_code``) that is queued again."""
+    before = F.to_json(F.struct(F.col("previous_status").alias("previousStatus"), F.col("previous_attempts").alias("previousAttempts")))
+    return _event(_held_event_base(F.col("form_id"), batch_id, as_of), SLOT_RETRY, F.col("form_id"), "RETRY_REQUESTED",
+                  F.col("previous_error_code"), before, F.lit(as_of))
 
 
 def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replies: DataFrame, root: str,
@@ -369,11 +377,11 @@ def run_replay(spark: SparkSession, held: DataFrame, attempts: DataFrame, replie
                         RENAMED_FIELDS if fallbacks is None else fallbacks)
     log_attempts(done, [attempt_entry("RETRY"), *outcome_entries(F.col("status"), F.col("error_code"), as_of)],
                  attempts, root, "replay", batch_id, as_of)
-    retry = _events_of(done, F.array(_event(F.col("delivery_id"), 15, F.col("form_id"), "RETRY_REQUESTED",
+    retry = events_of(done, F.array(_event(F.col("delivery_id"), SLOT_RETRY, F.col("form_id"), "RETRY_REQUESTED",
                                             "SCHEMA_VALIDATION_FAILED",
                                             F.to_json(F.struct(F.lit("FAILED_VALIDATION").alias("previousStatus"))),
                                             F.lit(as_of))))
-    events = retry.unionByName(_processing_events(done, F.lit(as_of)))
+    events = retry.unionByName(processing_events(done, F.lit(as_of)))
     batches.write_batch(events, root, "events", batch_id, "replay")
     batches.commit(spark, root, batch_id, ["replay", "target", "outbox", "attempts", "events"])
     unchanged = held.select("form_id", F.col("raw_payload").alias("_stored"))
@@ -436,34 +444,101 @@ def relay_plan(sends: DataFrame, events: DataFrame, as_of: _dt.datetime = AS_OF)
         F.when(action == RELAY_CLAIM, F.lit(as_of) + lease).otherwise(next_at).alias("next_attempt_at"))
 
 
-def run_email_relay(spark: SparkSession, sends: DataFrame, events: DataFrame, root: str, batch_id: int = 0,
-                    as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """One relay pass: log claims and parked messages' failures, write parking events, then commit."""
-    configure(spark)
-    batches.write_batch(relay_plan(sends, events, as_of), root, "relay_plan", batch_id)
-    plan = spark.read.parquet(batches.batch_path(root, "relay_plan", batch_id))
-    base = _held_event_base(F.col("form_id"), batch_id, as_of)
-    # The log is read in the order of send_id, so new rows follow its greatest one.
+NO_ANSWER = "no answer"
+
+
+def mail_answers(replies: DataFrame) -> DataFrame:
+    """``form_id, answered, status_code``: what the provider says to each message; of several answers the latest."""
+    return (replies.groupBy("form_id").agg(F.max_by(F.struct("status_code"), F.struct("replied_at", "reply_id")).alias("r"))
+            .select("form_id", F.lit(True).alias("answered"), "r.status_code"))
+
+
+def with_mail_outcomes(claimed: DataFrame, replies: DataFrame) -> DataFrame:
+    """Adds ``mail_status`` and ``error`` to claimed messages with their ``attempts_after``.
+
+    Only an answer of 200 means sent. Any other, a broken connection or none at
+    all is a failure: it is tried again until the attempts are used up.
+    """
+    from landfall.functions import failures as fl
+    from landfall.operators import email as em
+    code = F.col("status_code")
+    sent = F.coalesce(code == 200, F.lit(False))
+    return (claimed.join(mail_answers(replies), "form_id", "left")
+            .withColumn("mail_status", F.when(sent, em.SENT).when(F.col("attempts_after") >= fl.MAX_ATTEMPTS, em.DEAD_LETTER).otherwise(em.PENDING))
+            .withColumn("error", F.when(~sent, F.when(code.isNotNull(), F.concat(F.lit("provider returned "), code.cast("string")))
+                                        .when(F.col("answered"), "connection failed").otherwise(NO_ANSWER)))
+            .drop("answered", "status_code"))
+
+
+def send_entry(kind: str, error=None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), _text(error).alias("error"))
+
+
+def mail_entries() -> list[Column]:
+    """Send-log entries of a message that was claimed and answered; none where it has no ``mail_status``."""
+    status = F.col("mail_status")
+    return [F.when(status.isNotNull(), send_entry("CLAIM")),
+            F.when(status == "SENT", send_entry("SENT")).when(status.isNotNull(), send_entry("FAILED", F.col("error")))]
+
+
+def log_sends(messages: DataFrame, entries: list[Column], sends: DataFrame, root: str, step: str, batch_id: int,
+              as_of: _dt.datetime) -> None:
+    """Write each message's entries (nulls left out) as send-log rows that follow all in ``sends``."""
     last = sends.agg(F.coalesce(F.max("send_id"), F.lit(0))).first()[0]
-    park = F.col("action") == RELAY_PARK
-    logged = plan.filter(park | (F.col("action") == RELAY_CLAIM)).select(
-        (F.lit(last + 1) + F.monotonically_increasing_id()).alias("send_id"), "form_id",
-        F.when(park, "FAILED").otherwise("CLAIM").alias("kind"), F.lit(as_of).alias("ts"),
-        F.when(park, "EMAIL_WORKER_CRASHED").alias("error"))
-    parked = _events_of(plan.filter(F.col("action") == RELAY_PARK), F.array(_event(
-        base, 13, F.col("form_id"), "DEAD_LETTERED", "EMAIL_WORKER_CRASHED",
-        F.to_json(F.struct(F.col("attempts").alias("attempts"))), F.lit(as_of))))
-    batches.write_batch(logged, root, "send_log", batch_id)
-    batches.write_batch(parked, root, "relay_events", batch_id)
-    batches.commit(spark, root, batch_id, ["relay_plan", "send_log", "relay_events"])
-    return plan
+    rows = (messages.withColumn("_place", F.monotonically_increasing_id())
+            .select("form_id", "_place", F.posexplode(F.array_compact(F.array(*entries))).alias("_nth", "e")))
+    batches.write_batch(rows.select((F.lit(last + 1) + F.col("_place") * len(entries) + F.col("_nth")).alias("send_id"), "form_id",
+                                    "e.kind", F.lit(as_of).alias("ts"), "e.error"), root, "sends", batch_id, step)
+
+
+def mail_event(batch_id: int, as_of: _dt.datetime) -> Column:
+    """The event of a message that was sent, failed, or was parked; null for others."""
+    base, fid, status = _held_event_base(F.col("form_id"), batch_id, as_of), F.col("form_id"), F.col("mail_status")
+    event = lambda kind, code, detail: _event(base, SLOT_MAIL, fid, kind, code, detail, F.lit(as_of))
+    failed = F.to_json(F.struct(F.col("attempts_after").alias("attempts"), "error"))
+    parked = F.to_json(F.struct("attempts"))
+    return (F.when(F.col("action") == RELAY_PARK, event("DEAD_LETTERED", "EMAIL_WORKER_CRASHED", parked))
+            .when(status == "SENT", event("EMAIL_SENT", None, F.lit(None).cast("string")))
+            .when(status == "DEAD_LETTER", event("DEAD_LETTERED", "EMAIL_SEND_FAILED", failed))
+            .when(status == "PENDING", event("EMAIL_FAILED", "EMAIL_SEND_FAILED", failed)))
+
+
+def run_email_relay(spark: SparkSession, sends: DataFrame, events: DataFrame, replies: DataFrame, root: str, batch_id: int = 0,
+                    as_of: _dt.datetime = AS_OF, queued: DataFrame | None = None) -> DataFrame:
+    """One relay pass: park exhausted messages, claim and send due ones, log what became of them.
+
+    ``replies`` holds the provider's answers. Messages ``queued`` without any
+    log row are sent for the first time. Log rows and events are committed
+    together with the report: one row per unsent message with its ``action``,
+    and for claimed ones ``mail_status`` and ``error``.
+    """
+    from landfall.functions import failures as fl
+    configure(spark)
+    batches.withdraw(spark, root, batch_id, "relay")
+    plan = relay_plan(sends, events, as_of)
+    if queued is not None:
+        fresh = queued.select("form_id").distinct().join(sends.select("form_id"), "form_id", "left_anti")
+        lease_end = F.lit(as_of) + F.expr(f"INTERVAL {fl.LEASE_SECONDS} SECONDS")
+        plan = plan.unionByName(fresh.select("form_id", F.lit(RELAY_CLAIM).alias("action"), F.lit(0).alias("attempts"),
+                                             F.lit(1).alias("attempts_after"), lease_end.alias("next_attempt_at")))
+    answered = with_mail_outcomes(plan, replies)
+    claimed, retried = F.col("action") == RELAY_CLAIM, F.col("mail_status") == "PENDING"
+    backoff = fl.backoff_delay_ms(fl.backoff_base_ms(F.col("attempts_after")), F.col("form_id"), F.col("attempts_after"))
+    batches.write_batch(answered.withColumns({"mail_status": F.when(claimed, F.col("mail_status")), "error": F.when(claimed, F.col("error"))})
+                        .withColumn("next_attempt_at", F.when(retried, fl.plus_ms(F.lit(as_of), backoff))
+                                    .when(F.col("mail_status").isNull(), F.col("next_attempt_at"))), root, "relay", batch_id)
+    done = spark.read.parquet(batches.batch_path(root, "relay", batch_id))
+    park = F.when(F.col("action") == RELAY_PARK, send_entry("FAILED", "EMAIL_WORKER_CRASHED"))
+    log_sends(done, [park, *mail_entries()], sends, root, "relay", batch_id, as_of)
+    batches.write_batch(events_of(done, F.array(mail_event(batch_id, as_of))), root, "events", batch_id, "relay")
+    batches.commit(spark, root, batch_id, ["relay", "sends", "events"])
+    return done
 
 
 def email_relay(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """One notification relay pass over the outbox send log."""
-    root = run_folder(spark, "email-relay")
     return run_email_relay(spark, tables.email_attempts(spark, source_dir), tables.form_events(spark, source_dir),
-                           root, 0, as_of)
+                           tables.email_replies(spark, source_dir), run_folder(spark, "email-relay"), 0, as_of)
 
 
 # Consumer handoff ---------------------------------------------------------------
@@ -471,6 +546,11 @@ def email_relay(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_O
 HANDOFF_LOG_SCHEMA = "form_id string, delivered_at timestamp, consumer string, created_at timestamp"
 
 
+def handoff_event(batch_id: int, as_of: _dt.datetime) -> Column:
+    return _event(_held_event_base(F.col("form_id"), batch_id, as_of), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
+                  F.to_json(F.struct("consumer")), F.col("delivered_at"))
+
+
 def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int = 0, limit: int = 10,
                 consumer: str = "consumer", as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Hand the ``limit`` oldest READY forms over, each form at most once ever.
@@ -490,9 +570,7 @@ def run_handoff(spark: SparkSession, source_dir: str, root: str, batch_id: int =
                         "created_at", "rank")
     batches.write_batch(log, root, "handoff_log", batch_id)
     written = spark.read.parquet(batches.batch_path(root, "handoff_log", batch_id))
-    events = _events_of(written, F.array(_event(
-        _held_event_base(F.col("form_id"), batch_id, as_of), 12, F.col("form_id"), "DELIVERED_TO_BOT", None,
-        F.to_json(F.struct(F.col("consumer").alias("consumer"))), F.col("delivered_at"))))
+    events = events_of(written, F.array(handoff_event(batch_id, as_of)))
     batches.write_batch(events, root, "events", batch_id, "handoff_log")
     batches.commit(spark, root, batch_id, ["handoff_log", "events"])
     return written.select("form_id", "created_at", F.col("rank").cast("int").alias("rank"))
@@ -530,7 +608,7 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
                                 F.col("previous_status").alias("previousStatus"),
                                 F.col("previous_attempts").alias("previousAttempts")))
     base = F.pmod(F.xxhash64(F.lit("retry"), F.col("request_id"), F.col("form_id")), F.lit(1 << 58))
-    events = _events_of(chosen, F.array(_event(base, 11, F.col("form_id"), "RETRY_REQUESTED",
+    events = events_of(chosen, F.array(_event(base, 11, F.col("form_id"), "RETRY_REQUESTED",
                                                F.col("kept_error_code"), before, F.col("requested_at"))))
     batches.write_batch(events, root, "events", batch_id, "retry_selection")
     transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
@@ -542,7 +620,7 @@ def run_retry_requests(spark: SparkSession, held: DataFrame, attempts: DataFrame
                         as_of)
     log_attempts(done, outcome_entries(F.col("status"), F.col("error_code"), as_of),
                  batches.with_committed(attempts, root, "attempts"), root, "retry_processed", batch_id, as_of)
-    batches.write_batch(_processing_events(done, F.lit(as_of)), root, "events", batch_id, "retry_processed")
+    batches.write_batch(processing_events(done, F.lit(as_of)), root, "events", batch_id, "retry_processed")
     batches.commit(spark, root, batch_id, ["retry_processed", "target", "outbox", "attempts", "events"])
     return spark.read.parquet(batches.batch_path(root, "retry_selection", batch_id))
 

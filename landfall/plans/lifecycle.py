@@ -42,11 +42,6 @@ def lifecycle_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return lc.transitions(tables.form_attempts(spark, source_dir))
 
 
-def stale_lease_reclaim(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """PROCESSING forms whose claim outlived the lease, taken back as a crash."""
-    return lc.stale_lease_reclaim(_fold(spark, source_dir, as_of), as_of)
-
-
 def backoff_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retry delay of each transient failure, with repeatable jitter."""
     return lc.backoff_rows(tables.form_attempts(spark, source_dir))
@@ -153,37 +148,6 @@ def retry_request_apply(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.col("last_error_code").alias("kept_error_code"))
 
 
-def sweep_parked(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF,
-                 include_failed_validation: bool = True, limit: int = SWEEP_LIMIT) -> DataFrame:
-    """Dead-lettered forms, validation failures (optional) and dead emails to requeue."""
-    f = _fold(spark, source_dir, as_of)
-    order = [F.col("received_at"), F.col("form_id")]
-
-    def pick(status, kind):
-        return (f.filter(F.col("status") == status).orderBy(*order).limit(limit)
-                .select(F.lit(kind).alias("kind"), "form_id"))
-
-    parts = [pick(lc.DEAD_LETTER, "FORM_DEAD_LETTER")]
-    if include_failed_validation:
-        parts.append(pick(lc.FAILED_VALIDATION, "FORM_FAILED_VALIDATION"))
-    emails = (em.email_states(tables.email_attempts(spark, source_dir), as_of)
-              .filter(F.col("status") == em.DEAD_LETTER)
-              .select(F.lit("EMAIL_DEAD_LETTER").alias("kind"), "form_id"))
-    out = parts[0]
-    for p in parts[1:] + [emails]:
-        out = out.unionByName(p)
-    return out
-
-
-def sweep_totals(swept: DataFrame) -> DataFrame:
-    return swept.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-
-
-def sweep_report(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """Totals per kind of what the daily sweep requeues."""
-    return sweep_totals(sweep_parked(spark, source_dir, as_of))
-
-
 def handoff_candidates(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AS_OF,
                        handoff_log: DataFrame | None = None) -> DataFrame:
     """READY forms never handed over, with the time they became READY."""

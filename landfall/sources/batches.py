@@ -92,7 +92,11 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str | Non
     return df.join(committed_batches(spark, root, table), keys, "left_semi").drop("step")
 
 
+def schema_of(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+
+
 def with_committed(base: DataFrame, root: str, table: str) -> DataFrame:
     """The rows of ``base`` and those that committed steps have added to a table with its columns."""
-    spark, schema = base.sparkSession, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.schema)
-    return base.unionByName(read_committed(spark, root, table, schema).select(*base.columns))
+    added = read_committed(base.sparkSession, root, table, schema_of(base))
+    return base.unionByName(added.select(*base.columns))

@@ -16,6 +16,7 @@ COLUMNS = {
     "form_attempts": ["attempt_id", "form_id", "ts", "kind", "error_code", "claimed_at"],
     "form_events": ["event_id", "form_id", "event_type", "error_code", "detail", "created_at"],
     "email_attempts": ["send_id", "form_id", "kind", "ts", "error"],
+    "email_replies": ["reply_id", "form_id", "status_code", "replied_at"],
     "bot_handoffs": ["handoff_id", "form_id", "delivered_at", "consumer"],
     "retry_requests": ["request_id", "requested_at", "form_ids", "session_ids", "statuses",
                        "process_now", "requested_by"],
@@ -60,6 +61,10 @@ def email_attempts(spark, source_dir):
     return read_table(spark, source_dir, "email_attempts")
 
 
+def email_replies(spark, source_dir):
+    return read_table(spark, source_dir, "email_replies")
+
+
 def bot_handoffs(spark, source_dir):
     return read_table(spark, source_dir, "bot_handoffs")
 

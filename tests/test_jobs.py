@@ -87,10 +87,11 @@ def test_relay_rows_follow_the_log_and_parked_messages_can_be_revived(spark):
     sends = spark.createDataFrame(log, "send_id long, form_id string, kind string, ts timestamp, error string")
     events = spark.createDataFrame([], jobs.EVENT_SCHEMA)
     root = tempfile.mkdtemp(prefix="landfall-relay-")
-    jobs.run_email_relay(spark, sends, events, root)
-    added = batches.read_committed(spark, root, "send_log").drop("batch")
+    jobs.run_email_relay(spark, sends, events, spark.createDataFrame([], "reply_id long, form_id string, status_code int, replied_at timestamp"), root)
+    added = batches.read_committed(spark, root, "sends").drop("batch")
+    assert [(r.form_id, r.kind, r.error) for r in added.orderBy("form_id", "send_id").collect()] == [
+        ("due", "CLAIM", None), ("due", "FAILED", "no answer"), ("worn", "FAILED", "EMAIL_WORKER_CRASHED")]
     rows = {r.form_id: r for r in added.collect()}
-    assert (rows["worn"].kind, rows["worn"].error, rows["due"].kind) == ("FAILED", "EMAIL_WORKER_CRASHED", "CLAIM")
     assert min(r.send_id for r in rows.values()) > 7 and rows["worn"].send_id != rows["due"].send_id
     states = {r.form_id: r.status for r in email.email_states(sends.unionByName(added), AS_OF).collect()}
     assert states["worn"] == "DEAD_LETTER"
