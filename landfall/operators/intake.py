@@ -3,8 +3,9 @@
 The hot idempotency key (a retry storm can carry a large share of all
 deliveries) is handled without ever collecting a key's deliveries in one
 place: per-key facts come from aggregates that combine on the map side
-(``min_by``, ``count``), and each delivery is then compared with its key's
-facts through an equi-join whose skewed partitions adaptive execution splits.
+(``min_by``, ``count``). Each delivery then meets its key's facts: the keys with
+most deliveries are few enough to be sent to every task, so their deliveries
+stay where they are, and only those of other keys are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ CONFLICT = "CONFLICT"
 NEW = "NEW"
 REPLAY = "REPLAY"
 
+# Keys whose deliveries are not shuffled; any other key has less than a thousandth of all deliveries.
+HOT_KEYS = 1000
+
 # Which delivery of a key counts as first: by arrival time for landed tables,
 # by landing order for a stream (which sees rows in delivery_id order).
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -117,8 +121,8 @@ def stored_bodies(keyed: DataFrame, held_key_df: DataFrame, order=ARRIVAL_ORDER)
     """
     firsts = (keyed.groupBy("session_key")
               .agg(F.min_by(F.struct("delivery_id", "payload_hash"),
-                            F.struct(*order)).alias("f"))
-              .select("session_key", F.col("f.delivery_id").alias("first_delivery_id"),
+                            F.struct(*order)).alias("f"), F.count(F.lit(1)).alias("copies"))
+              .select("session_key", "copies", F.col("f.delivery_id").alias("first_delivery_id"),
                       F.col("f.payload_hash").alias("first_hash")))
     return firsts.join(held_key_df, "session_key", "left")
 
@@ -129,8 +133,21 @@ def classify(keyed: DataFrame, held_key_df: DataFrame, order=ARRIVAL_ORDER) -> D
     A held key's deliveries compare with the held body; otherwise the first
     delivery is CREATED and the rest compare with it (never with the latest).
     """
-    stored = stored_bodies(keyed, held_key_df, order)
-    j = keyed.join(stored, "session_key", "inner")
+    return with_outcome(keyed.join(stored_bodies(keyed, held_key_df, order).drop("copies"), "session_key"))
+
+
+def meet_stored(keyed: DataFrame, stored: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Each delivery with its key's row of ``stored``, however unevenly deliveries are spread over keys.
+
+    Both tables are read twice, so they should be written ones.
+    """
+    hot = stored.orderBy(F.col("copies").desc(), "session_key").limit(hot_keys)
+    others = keyed.join(F.broadcast(hot.select("session_key")), "session_key", "left_anti").join(stored, "session_key")
+    return keyed.join(F.broadcast(hot), "session_key").unionByName(others).drop("copies")
+
+
+def with_outcome(j: DataFrame) -> DataFrame:
+    """Adds the outcome of deliveries that carry what is stored for their key."""
     outcome = (F.when(F.col("held_form_id").isNotNull(),
                       F.when(F.col("payload_hash") == F.col("held_hash"), F.lit(DUPLICATE))
                       .otherwise(F.lit(CONFLICT)))

@@ -153,8 +153,11 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
     batches.write_batch(rejected.select("delivery_id", "received_at", "verdict", "body_bytes", "body"), root, "quarantine", batch_id)
 
     narrow = facts.drop("body", "body_bytes", "received_kind")
+    keyed = narrow.filter(F.col("verdict") == jb.ACCEPTED)
     held_keys = op.held_keys(held_as_of(spark, base_held, root, batch_id))
-    classified = (op.classify(narrow.filter(F.col("verdict") == jb.ACCEPTED), held_keys, order)
+    batches.write_batch(op.stored_bodies(keyed, held_keys, order), root, "_stored", batch_id)
+    stored = spark.read.parquet(batches.batch_path(root, "_stored", batch_id))
+    classified = (op.with_outcome(op.meet_stored(keyed, stored))
                   .withColumn("stored_hash", F.coalesce("held_hash", "first_hash")).select(*DECIDED))
     refused = (narrow.filter(F.col("verdict") != jb.ACCEPTED).withColumn("outcome", F.col("verdict"))
                .withColumns({"first_delivery_id": F.lit(None).cast("long"), "stored_hash": F.lit(None).cast("string"),
