@@ -135,12 +135,12 @@ def fold_email(rows, max_attempts=5):
         if kind == "CLAIM":
             attempts += 1
         elif kind == "SENT":
-            status, sent_at = "SENT", ts
+            status, sent_at, last_error = "SENT", ts, None
         elif kind == "FAILED":
             status = "DEAD_LETTER" if attempts >= max_attempts else "PENDING"
             last_error = error
         elif kind == "REVIVE" and status == "DEAD_LETTER":
-            status, attempts, last_error = "PENDING", 0, None
+            status, attempts = "PENDING", 0
     return status, attempts, last_error, sent_at
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -104,6 +105,30 @@ def test_email_fold_matches_sequential(spark, data_root):
         assert got == {f: brute.fold_email(v) for f, v in by_form.items()}
 
 
+def test_email_fold_of_long_logs(spark):
+    """Logs made up for the test; their ids lie in many stretches, ranges and blocks."""
+    rng = random.Random(7)
+    rows = []
+    for n, width in enumerate([300, 20_000, 3_000_000, 2**33] * 3):
+        kinds = ["CLAIM"] * 6 + ["FAILED"] * 5 + ["REVIVE"] * 2 + ["OTHER", None]
+        ids = sorted(rng.sample(range(width), 250))
+        log = [(i, rng.choice(kinds), t(k), rng.choice(["timeout", None])) for k, i in enumerate(ids)]
+        if n >= 8:
+            log[200] = (log[200][0], "SENT", t(200), None)
+        rows += [(f"m{n}", *r) for r in log]
+    rows += [("revived", 1, "REVIVE", t(1), None)]
+    sends = spark.createDataFrame(rows, "form_id string, send_id long, kind string, ts timestamp, error string")
+    by_form = {}
+    for form, *row in rows:
+        by_form.setdefault(form, []).append(row)
+    for budget in (1, 5):
+        states = em.email_states(sends, max_attempts=budget)
+        got = {r.form_id: (r.status, r.attempts, r.last_error, r.sent_at and r.sent_at.astimezone(dt.timezone.utc))
+               for r in states.collect()}
+        assert got == {f: brute.fold_email(v, budget) for f, v in by_form.items()}
+    assert "Python" not in states._jdf.queryExecution().toString() and "InPandas" not in states._jdf.queryExecution().toString()
+
+
 def test_backoff_bounds(spark, small_dir):
     for r in plans.backoff_delay(spark, small_dir).collect():
         assert r.base_ms <= r.delay_ms <= round(1.25 * r.base_ms)
