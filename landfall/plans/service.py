@@ -55,9 +55,11 @@ def run_service(spark: SparkSession, source_dir: str, root: str, batch_id: int =
     One row per form: ``form`` (a held form's id, or the delivery that created
     it in this run), its state at the end, ``email_status`` and whether it was
     ``handed_over`` now. Deliveries taken in by an earlier run of this root are
-    left out, so a second run at the same time changes nothing.
+    left out, so a second run at the same time changes nothing. Tables that earlier
+    runs left in many small folders are merged first.
     """
     configure(spark)
+    batches.merge_small(spark, root, batch_id)
     now = lambda table: as_it_stands(spark, source_dir, root, table)
     replies = tables.geocode_replies(spark, source_dir)
     taken = batches.read_committed(spark, root, "outcomes", "delivery_id long").filter(F.col("batch") < batch_id)
@@ -196,8 +198,7 @@ def stale_lease_reclaim(spark: SparkSession, source_dir: str, as_of: _dt.datetim
 def event_type_remap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the audit history with the retired event type replaced as a new snapshot, and read it back."""
     root = run_folder(spark, "event-history")
-    batches.write_batch(au.remap_retired(tables.form_events(spark, source_dir)).select(*tables.COLUMNS["form_events"]), root, "history", 0)
-    batches.commit(spark, root, 0, ["history"])
+    batches.replace(au.remap_retired(tables.form_events(spark, source_dir)).select(*tables.COLUMNS["form_events"]), root, "history", 0)
     return batches.read_committed(spark, root, "history").select(*tables.COLUMNS["form_events"])
 
 

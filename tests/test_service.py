@@ -86,5 +86,5 @@ def test_valid_and_invalid_forms_are_kept_apart(spark, folder, monkeypatch, tmp_
     assert [(r.delivery_id, r.error_code, [i.field for i in r.issues]) for r in invalid] == [
         (5, "SCHEMA_VALIDATION_FAILED", ["email"]), (7, "SCHEMA_VALIDATION_FAILED", ["date_of_birth"])]
     service.event_type_remap(spark, folder)
-    history = spark.read.parquet(f"{tmp_path}/event-history/history")
+    history = batches.read_committed(spark, f"{tmp_path}/event-history", "history")
     assert history.count() == 6 and history.filter("event_type = 'DATA_QUALITY_WARNING' and error_code = 'MONONYM'").count() == 1
