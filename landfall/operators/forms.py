@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import contract as ct
@@ -26,6 +26,10 @@ GEOCODE_OK = "OK"
 GEOCODE_UNAVAILABLE = "UNAVAILABLE"
 GEOCODE_REJECTED = "REJECTED"
 
+TARGET_COLUMNS = ("session_id", "application_reference", "first_name", "last_name", "email", "gender", "date_of_birth",
+                  "phone_number", "mobile_number", "address_line_1", "address_line_2", "address_line_3", "postcode",
+                  "country", "longitude", "latitude")
+
 # Where notifications are sent and from whom.
 NOTIFY_TO = "happyforms@bots.com"
 NOTIFY_FROM = "noreply@intake.example"
@@ -210,6 +214,13 @@ def process(df: DataFrame, latest: DataFrame, as_of: _dt.datetime,
     return out
 
 
+def target_record() -> list[Column]:
+    """The target record's columns from those of a processed form."""
+    reshaped = {"first_name": F.col("parts.first_name"), "last_name": F.col("parts.last_name"),
+                "gender": ps.mapped_gender(F.col("gender")), "date_of_birth": F.col("dob.date_of_birth")}
+    return [reshaped.get(name, F.col(name)).alias(name) for name in TARGET_COLUMNS]
+
+
 def target_rows(processed: DataFrame, key_col: str = "session_key", extra: tuple = (), form_id=None) -> DataFrame:
     """Target records of READY forms (plus any ``extra`` columns carried along).
 
@@ -217,14 +228,7 @@ def target_rows(processed: DataFrame, key_col: str = "session_key", extra: tuple
     """
     own = form_id_for(F.col(key_col)) if form_id is None else form_id
     return (keep_rows(processed, F.col("status") == READY)
-            .select("delivery_id", *extra, own.alias("form_id"),
-                    "session_id", "application_reference",
-                    F.col("parts.first_name").alias("first_name"),
-                    F.col("parts.last_name").alias("last_name"),
-                    "email", ps.mapped_gender(F.col("gender")).alias("gender"),
-                    F.col("dob.date_of_birth").alias("date_of_birth"),
-                    "phone_number", "mobile_number", "address_line_1", "address_line_2",
-                    "address_line_3", "postcode", "country", "longitude", "latitude"))
+            .select("delivery_id", *extra, own.alias("form_id"), *target_record()))
 
 
 def notification(reference, session_id, form_id, received_at):

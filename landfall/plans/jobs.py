@@ -298,6 +298,15 @@ def _held_event_base(form_id: Column, batch_id: int, as_of: _dt.datetime) -> Col
     return F.pmod(F.xxhash64(F.lit("held-form"), form_id, F.lit(int(batch_id)), F.lit(as_of)), F.lit(1 << 58))
 
 
+def judge_held(chosen: DataFrame, replies: DataFrame, batch_id: int, as_of: _dt.datetime, fallbacks: dict | None = None) -> DataFrame:
+    """What processing the stored bodies of held forms gives now; nothing is written."""
+    inputs = chosen.select(
+        "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
+        _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
+        jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
+    return fo.process(inputs, fo.latest_geocode_reply(replies), as_of, fallbacks=fallbacks)
+
+
 def process_held(chosen: DataFrame, attempts: DataFrame, replies: DataFrame, root: str, step: str, batch_id: int,
                  as_of: _dt.datetime, fallbacks: dict | None = None) -> DataFrame:
     """Process held forms once from their stored bodies; the caller commits.
@@ -306,11 +315,7 @@ def process_held(chosen: DataFrame, attempts: DataFrame, replies: DataFrame, roo
     per form that becomes READY. A form that the log shows as transformed
     already gets neither again.
     """
-    inputs = chosen.select(
-        "form_id", "received_at", F.col("session_id").alias("session_key"), "raw_payload",
-        _held_event_base(F.col("form_id"), batch_id, as_of).alias("delivery_id"),
-        jb.parse_exactly_one(F.col("raw_payload")).alias("parsed"))
-    processed = fo.process(inputs, fo.latest_geocode_reply(replies), as_of, fallbacks=fallbacks)
+    processed = judge_held(chosen, replies, batch_id, as_of, fallbacks)
     batches.write_batch(processed.select(*PROCESSED_COLUMNS, "raw_payload"), root, step, batch_id)
     done = chosen.sparkSession.read.parquet(batches.batch_path(root, step, batch_id))
     transformed = attempts.filter(F.col("kind") == "SUCCESS").select("form_id")
