@@ -13,7 +13,7 @@ see ``landfall.sources.batches``):
 * ``outbox``      one notification per target row
 * ``events``      audit events of the batch
 
-A batch is visible only once its commit marker is written, so target, outbox
+A batch is visible only once the manifest lists it, so target, outbox
 and events always agree; replaying a batch rewrites the same files.
 """
 
