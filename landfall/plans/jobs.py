@@ -101,8 +101,8 @@ DECIDED = ["delivery_id", "received_at", "verdict", "session_key", "synthesised"
            "outcome", "first_delivery_id", "stored_hash", "held_form_id"]
 
 
-def record_intake(spark: SparkSession, decided: DataFrame, bodies: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write outcomes, new held forms and events of decided deliveries; the caller commits.
+def record_intake(spark: SparkSession, decided: DataFrame, bodies: DataFrame, root: str, batch_id: int, step: str) -> DataFrame:
+    """Write outcomes, new held forms and events of decided deliveries; the caller commits them as ``step``.
 
     ``decided`` has the columns ``DECIDED`` and is computed once; ``bodies``
     (delivery_id, body) needs to cover the deliveries that create a form.
@@ -132,7 +132,7 @@ def record_intake(spark: SparkSession, decided: DataFrame, bodies: DataFrame, ro
     events = events_of(decided, F.array(F.when(o == op.CREATED, received),
                                          F.when(o == op.DUPLICATE, duplicate),
                                          F.when(o == op.CONFLICT, conflict)))
-    batches.write_batch(events, root, "events", batch_id, "landed")
+    batches.write_batch(events, root, "events", batch_id, step)
     return spark.read.parquet(batches.batch_path(root, "outcomes", batch_id))
 
 
@@ -162,7 +162,7 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, base_held: DataFrame,
     refused = (narrow.filter(F.col("verdict") != jb.ACCEPTED).withColumn("outcome", F.col("verdict"))
                .withColumns({"first_delivery_id": F.lit(None).cast("long"), "stored_hash": F.lit(None).cast("string"),
                              "held_form_id": F.lit(None).cast("string")}).select(*DECIDED))
-    outcomes = record_intake(spark, classified.unionByName(refused), landed.select("delivery_id", "body"), root, batch_id)
+    outcomes = record_intake(spark, classified.unionByName(refused), landed.select("delivery_id", "body"), root, batch_id, "landed")
     batches.commit(spark, root, batch_id, ["landed", "door", "quarantine", "outcomes", "held", "events"])
     return outcomes
 
