@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import jsonbody as jb
 from landfall.operators import forms as fo
+from landfall.operators import intake as op
 from landfall.operators import lifecycle as lc
 from landfall.plans import lifecycle as lp
 from landfall.session import AS_OF, configure
@@ -60,3 +61,10 @@ def test_names_and_dates_are_taken_apart_once(spark):
     replies = spark.createDataFrame([], "reply_id long, postcode string, status_code int, longitude double, latitude double, replied_at timestamp")
     plan = fo.process(forms, replies, AS_OF)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_a_body_is_parsed_and_rendered_once(spark):
+    configure(spark)
+    deliveries = spark.range(1).select(F.col("id").alias("delivery_id"), F.lit(START).alias("received_at"), F.col("id").cast("string").alias("body"))
+    plan = op.with_content_hash(op.door_check(deliveries))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1 and plan.count("StructsToJsonEvaluator") == 1
