@@ -14,6 +14,21 @@ from landfall.session import AS_OF, configure, run_folder
 from landfall.sources import batches, tables
 
 
+def plan_pass(folded: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Forms to take back or to claim, from one replay of the log.
+
+    ``start`` is the status and ``used`` the attempts that a form goes into the
+    pass with; ``stale_claim`` is the claim taken back, if any.
+    """
+    stale, after = lc.is_stale(as_of), lc.after_reclaim()
+    due = (F.col("status") == lc.PENDING) & (F.col("next_attempt_at") <= F.lit(as_of))
+    return folded.filter(stale | due).select(
+        "form_id", (F.col("status") == lc.PROCESSING).alias("reclaimed"),
+        F.when(stale, after["new_status"]).otherwise(F.col("status")).alias("start"),
+        F.when(stale, after["attempts"]).otherwise(F.col("attempts")).alias("used"),
+        F.when(stale, F.col("current_claim")).alias("stale_claim"))
+
+
 def run_worker_pass(spark: SparkSession, held: DataFrame, attempts: DataFrame, replies: DataFrame, root: str,
                     batch_id: int = 0, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Take back stale claims, claim every due form and process it once.
@@ -25,14 +40,7 @@ def run_worker_pass(spark: SparkSession, held: DataFrame, attempts: DataFrame, r
     """
     configure(spark)
     batches.withdraw(spark, root, batch_id, "worker_pass")
-    folded = lc.fold(held, attempts, as_of)
-    taken = lc.stale_lease_reclaim(folded, as_of).select(
-        "form_id", F.lit(True).alias("reclaimed"), F.col("new_status").alias("start"),
-        F.col("attempts_after").alias("used"), F.col("claimed_at").alias("stale_claim"))
-    due = folded.filter((F.col("status") == lc.PENDING) & (F.col("next_attempt_at") <= F.lit(as_of))).select(
-        "form_id", F.lit(False).alias("reclaimed"), F.col("status").alias("start"), F.col("attempts").alias("used"),
-        F.lit(None).cast("timestamp").alias("stale_claim"))
-    batches.write_batch(taken.unionByName(due), root, "worker_plan", batch_id)
+    batches.write_batch(plan_pass(lc.fold(held, attempts, as_of), as_of), root, "worker_plan", batch_id)
     plan = spark.read.parquet(batches.batch_path(root, "worker_plan", batch_id))
 
     claimed = plan.filter(F.col("start") == lc.PENDING)

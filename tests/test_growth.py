@@ -9,6 +9,7 @@ from landfall.operators import forms as fo
 from landfall.operators import intake as op
 from landfall.operators import lifecycle as lc
 from landfall.plans import lifecycle as lp
+from landfall.plans import worker
 from landfall.session import AS_OF, configure
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -68,3 +69,16 @@ def test_a_body_is_parsed_and_rendered_once(spark):
     deliveries = spark.range(1).select(F.col("id").alias("delivery_id"), F.lit(START).alias("received_at"), F.col("id").cast("string").alias("body"))
     plan = op.with_content_hash(op.door_check(deliveries))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1 and plan.count("StructsToJsonEvaluator") == 1
+
+
+def test_a_worker_pass_replays_the_log_once(spark):
+    configure(spark)
+    attempts = spark.range(4).select(F.col("id").alias("attempt_id"), F.col("id").cast("string").alias("form_id"), F.lit(START).alias("ts"),
+                                     F.lit("CLAIM").alias("kind"), F.lit(None).cast("string").alias("error_code"),
+                                     F.lit(None).cast("timestamp").alias("claimed_at"))
+    held = spark.range(6).select(F.col("id").cast("string").alias("form_id"), F.lit("s").alias("session_id"), F.lit(START).alias("received_at"),
+                                 F.lit(None).cast("string").alias("application_reference"))
+    plan = worker.plan_pass(lc.fold(held, attempts, AS_OF), AS_OF)
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    assert {tuple(r) for r in plan.select("form_id", "reclaimed", "start", "used").collect()} == {
+        *((str(i), True, "PENDING", 1) for i in range(4)), *((str(i), False, "PENDING", 0) for i in (4, 5))}
