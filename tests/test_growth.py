@@ -11,6 +11,7 @@ from landfall.operators import lifecycle as lc
 from landfall.plans import lifecycle as lp
 from landfall.plans import worker
 from landfall.session import AS_OF, configure
+from landfall.streaming import jobs as sj
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 LOG = "attempt_id long, form_id string, ts timestamp, kind string, error_code string, claimed_at timestamp"
@@ -71,6 +72,17 @@ def test_a_body_is_parsed_and_rendered_once(spark):
     assert plan.count("parseJson(") == 1 and plan.count("StructsToJsonEvaluator") == 1
 
 
+def test_a_stream_names_each_file_once_beside_its_keys(spark, tmp_path):
+    folder = str(tmp_path / "facts")
+    verdict = F.when(F.col("id") % 10 == 0, jb.MALFORMED).otherwise(jb.ACCEPTED)
+    (spark.range(0, 100, 1, 2).select(F.col("id").alias("delivery_id"), verdict.alias("verdict"), F.col("id").cast("string").alias("session_key"))
+     .write.parquet(folder))
+    rows = sj.keys_and_files(spark.read.schema(sj.FACTS).parquet(folder)).collect()
+    assert sorted(int(r.session_key) for r in rows if r.part is None) == [i for i in range(100) if i % 10]
+    files = [r.part for r in rows if r.part is not None]
+    assert len(files) == len(set(files)) == 2
+
+
 def test_a_worker_pass_replays_the_log_once(spark):
     configure(spark)
     attempts = spark.range(4).select(F.col("id").alias("attempt_id"), F.col("id").cast("string").alias("form_id"), F.lit(START).alias("ts"),
